@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from staylens.operators.otb import on_books, otb_fact
 from staylens.params import ReportParams, as_params
-from staylens.plans import bob, monthly
+from staylens.plans import bob, daily, monthly, pace, today
 from staylens.sources.tables import HotelTables
 
 
@@ -43,3 +45,73 @@ def bob_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def bob_by_month_market_year(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = _params(as_of)
     return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years))))
+
+
+def today_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return today.today_metrics(fact(spark, data_dir, p, today.sold_on_as_of(p)))
+
+
+def today_agent_rn(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return today.today_agent_rn(fact(spark, data_dir, p, today.sold_on_as_of(p)))
+
+
+def today_rn_by_month(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return today.today_rn_by_month(fact(spark, data_dir, p, today.sold_on_as_of(p)))
+
+
+def _top(spark, data_dir, p):
+    return daily.topn_markets(fact(spark, data_dir, p, on_books(p, [0])), p.top_markets)
+
+
+def topn_markets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return _top(spark, data_dir, p)
+
+
+def today_rn_by_month_market(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    sold = fact(spark, data_dir, p, today.sold_on_as_of(p))
+    return daily.today_rn_by_month_market(sold, _top(spark, data_dir, p))
+
+
+def daily_market_rn(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    y0 = fact(spark, data_dir, p, on_books(p, [0]))
+    return daily.daily_market_rn(y0, daily.topn_markets(y0, p.top_markets))
+
+
+def daily_market_rn_prior(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    markets = daily.daily_markets(_top(spark, data_dir, p))
+    return daily.daily_market_rn_prior(fact(spark, data_dir, p, on_books(p, [1])), markets)
+
+
+def daily_rn_totals_prior(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    markets = daily.daily_markets(_top(spark, data_dir, p))
+    return daily.daily_rn_totals_prior(fact(spark, data_dir, p, on_books(p, range(1, p.n_years))), markets)
+
+
+def booking_pace(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return pace.booking_pace(fact(spark, data_dir, p, pace.pace_rows(p)), p)
+
+
+def annual_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return pace.annual_revenue(fact(spark, data_dir, p, on_books(p, [0])))
+
+
+def agent_performance(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    rows = fact(spark, data_dir, p, on_books(p, [0, 1]) & F.col("agent").isNotNull())
+    return pace.agent_performance(rows, p)
+
+
+def market_yearly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    rows = fact(spark, data_dir, p, on_books(p, range(p.n_years)) & F.col("market").isNotNull())
+    return pace.market_yearly(rows, p)
