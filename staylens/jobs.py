@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.otb import on_books, otb_fact
 from staylens.params import ReportParams, as_params
-from staylens.plans import bob, daily, monthly, pace, today
+from staylens.plans import bob, daily, heatmap, monthly, pace, today
 from staylens.sources.tables import HotelTables
 
 
@@ -115,3 +115,79 @@ def market_yearly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = _params(as_of)
     rows = fact(spark, data_dir, p, on_books(p, range(p.n_years)) & F.col("market").isNotNull())
     return pace.market_yearly(rows, p)
+
+
+def _heatmap_groups(spark, data_dir, p):
+    t = HotelTables(spark, data_dir)
+    return heatmap.heatmap_groups(fact(spark, data_dir, p, heatmap.forward_rows(p)), t.room_types)
+
+
+def _cells(spark, data_dir, p):
+    return heatmap.rn_heatmap_cells(_heatmap_groups(spark, data_dir, p))
+
+
+def rn_heatmap_cells(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return _cells(spark, data_dir, _params(as_of))
+
+
+def rn_heatmap_wide(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    ids = heatmap.room_type_ids(HotelTables(spark, data_dir).room_types)
+    return heatmap.rn_heatmap_wide(_heatmap_groups(spark, data_dir, p), ids)
+
+
+def unpivot_heatmap_wide(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    ids = heatmap.room_type_ids(HotelTables(spark, data_dir).room_types)
+    return heatmap.unpivot_heatmap_wide(rn_heatmap_wide(spark, data_dir, as_of), ids)
+
+
+def rn_period_total(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return heatmap.rn_period_total(fact(spark, data_dir, p, heatmap.forward_rows(p)))
+
+
+def occupancy_by_cell(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return heatmap.occupancy_by_cell(_cells(spark, data_dir, p), HotelTables(spark, data_dir).room_types)
+
+
+def estimated_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return heatmap.estimated_revenue(_cells(spark, data_dir, _params(as_of)))
+
+
+def heat_intensity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return heatmap.heat_intensity(_cells(spark, data_dir, _params(as_of)))
+
+
+def month_room_total(spark: SparkSession, data_dir: str, as_of=None, markets=None) -> DataFrame:
+    p = _params(as_of)
+    if markets is None:
+        listed = HotelTables(spark, data_dir).market_budget.select("market")
+    else:
+        listed = spark.createDataFrame([(m,) for m in markets], "market string")
+    return heatmap.month_room_total(_cells(spark, data_dir, p), listed)
+
+
+def market_room_period_total(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return heatmap.market_room_period_total(_cells(spark, data_dir, _params(as_of)))
+
+
+def period_occupancy(spark: SparkSession, data_dir: str, as_of=None, nights_open=None) -> DataFrame:
+    p = _params(as_of)
+    t = HotelTables(spark, data_dir)
+    groups = _heatmap_groups(spark, data_dir, p)
+    # the all-rooms line over all months and markets counts every forward night
+    total = groups.filter(F.col("is_month_total") & (F.col("room_type") == heatmap.ALL_ROOMS)).select(
+        F.lit("year_total_rn").alias("key"), F.col("rn").alias("value")
+    )
+    nights = heatmap.nights_in_months(heatmap.rn_heatmap_cells(groups)) if nights_open is None else int(nights_open)
+    return heatmap.period_occupancy(total, t.room_types, nights)
+
+
+def ordered_markets(spark: SparkSession, data_dir: str, as_of=None, markets=None) -> DataFrame:
+    p = _params(as_of)
+    if markets is None:
+        listed = heatmap.budget_markets(HotelTables(spark, data_dir).market_budget)
+    else:
+        listed = heatmap.listed_markets(spark, list(markets))
+    return heatmap.ordered_markets(_cells(spark, data_dir, p), listed)
