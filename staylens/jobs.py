@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.otb import on_books, otb_fact
 from staylens.params import ReportParams, as_params
-from staylens.plans import bob, daily, heatmap, monthly, pace, today
+from staylens.plans import alos, bob, daily, heatmap, monthly, pace, today
 from staylens.sources.tables import HotelTables
 
 
@@ -191,3 +191,35 @@ def ordered_markets(spark: SparkSession, data_dir: str, as_of=None, markets=None
     else:
         listed = heatmap.listed_markets(spark, list(markets))
     return heatmap.ordered_markets(_cells(spark, data_dir, p), listed)
+
+
+def _alos_long(spark, data_dir, p):
+    rows = on_books(p, [0, 1]) & (F.datediff("departure_date", "arrival_date") > 0)
+    return alos.alos_adb_by_month(fact(spark, data_dir, p, rows))
+
+
+def alos_adb_by_month(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return _alos_long(spark, data_dir, _params(as_of))
+
+
+def alos_adb_wide(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return alos.alos_adb_wide(_alos_long(spark, data_dir, p), p)
+
+
+def alos_adb_yoy(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return alos.alos_adb_yoy(_alos_long(spark, data_dir, p), p)
+
+
+def alos_intensity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return alos.alos_intensity(alos.alos_adb_yoy(_alos_long(spark, data_dir, p), p))
+
+
+def unpack_alos_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alos.unpack_alos_documents(HotelTables(spark, data_dir).alos_documents)
+
+
+def latest_alos_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alos.unpack_alos_documents(alos.latest_document(HotelTables(spark, data_dir).alos_documents))
