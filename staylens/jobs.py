@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.operators.otb import on_books, otb_fact
 from staylens.params import ReportParams, as_params
-from staylens.plans import alos, bob, daily, heatmap, monthly, pace, today
+from staylens.plans import alos, bob, bob_views, daily, heatmap, monthly, pace, today
 from staylens.sources.tables import HotelTables
 
 
@@ -223,3 +223,36 @@ def unpack_alos_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_alos_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return alos.unpack_alos_documents(alos.latest_document(HotelTables(spark, data_dir).alos_documents))
+
+
+def _bob(spark, data_dir, p):
+    return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years))))
+
+
+def bob_year_totals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return bob_views.bob_year_totals(_bob(spark, data_dir, p), p)
+
+
+def bob_kpi_yoy(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return bob_views.bob_kpi_yoy(bob_views.bob_year_totals(_bob(spark, data_dir, p), p))
+
+
+def bob_monthly_series(spark: SparkSession, data_dir: str, as_of=None, markets=None) -> DataFrame:
+    p = _params(as_of)
+    return bob_views.bob_monthly_series(_bob(spark, data_dir, p), p, markets)
+
+
+def bob_market_breakdown(spark: SparkSession, data_dir: str, as_of=None, month: int = 7) -> DataFrame:
+    p = _params(as_of)
+    return bob_views.bob_market_breakdown(_bob(spark, data_dir, p), p, month)
+
+
+def bob_yoy_by_market(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return bob_views.bob_yoy_by_market(_bob(spark, data_dir, p), p)
+
+
+def market_mix_share(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return bob_views.market_mix_share(_bob(spark, data_dir, _params(as_of)))

@@ -138,7 +138,10 @@ SELECT month_num, month_label, market, is_total,
 FROM z
 """
 
-BOB_BY_MONTH_MARKET_YEAR_SQL = OTB_FACT_SQL + """
-SELECT stay_month, market, stay_year, SUM(revenue) AS bob_revenue, SUM(guests) AS bob_pax, COUNT(*) AS bob_rn
-FROM cut GROUP BY stay_month, market, stay_year
+BOB_GRAIN_CTE = OTB_FACT_SQL + """
+, bob AS (
+  SELECT stay_month, market, stay_year, SUM(revenue) AS bob_revenue, SUM(guests) AS bob_pax, COUNT(*) AS bob_rn
+  FROM cut GROUP BY stay_month, market, stay_year)
 """
+
+BOB_BY_MONTH_MARKET_YEAR_SQL = BOB_GRAIN_CTE + "SELECT * FROM bob"
