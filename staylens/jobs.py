@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from staylens.functions.columns import stay_in_years
 from staylens.operators.otb import on_books, otb_fact
 from staylens.params import ReportParams, as_params
-from staylens.plans import alos, bob, bob_views, daily, heatmap, monthly, pace, today
+from staylens.plans import alos, bob, bob_views, curves, daily, heatmap, mix, monthly, pace, today
 from staylens.sources.tables import HotelTables
 
 
@@ -256,3 +257,62 @@ def bob_yoy_by_market(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 def market_mix_share(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return bob_views.market_mix_share(_bob(spark, data_dir, _params(as_of)))
+
+
+def _five_years(spark, data_dir, p):
+    return fact(spark, data_dir, p, on_books(p, range(p.n_years)))
+
+
+def room_type_mix(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return mix.room_type_mix(_five_years(spark, data_dir, p), HotelTables(spark, data_dir).room_types)
+
+
+def revpar_by_month(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    capacity = mix.total_capacity(HotelTables(spark, data_dir).room_types)
+    return mix.revpar_by_month(_five_years(spark, data_dir, p), p, capacity)
+
+
+def direct_vs_agent_mix(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    rows = _five_years(spark, data_dir, p)
+    return mix.direct_vs_agent_mix(rows, mix.top_agent(rows))
+
+
+def rate_coverage(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return mix.rate_coverage(fact(spark, data_dir, p), p)
+
+
+def budget_variance(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    rows = fact(spark, data_dir, p, on_books(p, [0]) & F.col("market").isNotNull())
+    return mix.budget_variance(rows, HotelTables(spark, data_dir).market_budget, p)
+
+
+def occupancy_calendar(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    capacity = mix.total_capacity(HotelTables(spark, data_dir).room_types)
+    return mix.occupancy_calendar(fact(spark, data_dir, p, on_books(p, [0, 1])), p, capacity)
+
+
+def otb_pace_curve(spark: SparkSession, data_dir: str, as_of=None, days_out=None) -> DataFrame:
+    p = _params(as_of)
+    rows = fact(spark, data_dir, p, stay_in_years(p.years))
+    return curves.otb_pace_curve(rows, p, days_out)
+
+
+def otb_history(spark: SparkSession, data_dir: str, as_of=None, days: int = 365) -> DataFrame:
+    p = _params(as_of)
+    return curves.otb_history(fact(spark, data_dir, p, curves.history_rows(p, days)), p, days)
+
+
+def daily_pickup(spark: SparkSession, data_dir: str, as_of=None, days: int = 30) -> DataFrame:
+    p = _params(as_of)
+    return curves.daily_pickup(fact(spark, data_dir, p, curves.daily_pickup_rows(p, days)))
+
+
+def pickup_forecast_additive(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return curves.pickup_forecast_additive(fact(spark, data_dir, p, curves.forecast_rows(p)), p)
