@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import stay_in_years
-from staylens.operators.otb import on_books, otb_fact
+from staylens.operators.otb import distinct_nights, on_books, otb_fact
 from staylens.params import ReportParams, as_params
-from staylens.plans import alos, bob, bob_views, curves, daily, heatmap, mix, monthly, pace, today
+from staylens.plans import alos, bob, bob_views, curves, daily, extract, heatmap, mix, monthly, pace, today
+from staylens.sources.rates import rate_dimension
 from staylens.sources.tables import HotelTables
 
 
@@ -316,3 +317,47 @@ def daily_pickup(spark: SparkSession, data_dir: str, as_of=None, days: int = 30)
 def pickup_forecast_additive(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = _params(as_of)
     return curves.pickup_forecast_additive(fact(spark, data_dir, p, curves.forecast_rows(p)), p)
+
+
+def _nights(spark, data_dir, active_only: bool):
+    return distinct_nights(HotelTables(spark, data_dir).room_nights, active_only=active_only)
+
+
+def booking_lead_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.booking_lead_time_profile(_nights(spark, data_dir, True))
+
+
+def los_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.los_distribution(_nights(spark, data_dir, True))
+
+
+def cancellation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.cancellation_share(_nights(spark, data_dir, False))
+
+
+def market_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.market_name_variants(_nights(spark, data_dir, False))
+
+
+def reservation_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.reservation_stays(_nights(spark, data_dir, False))
+
+
+def normalise_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.normalise_room_type(_nights(spark, data_dir, False), HotelTables(spark, data_dir).room_types)
+
+
+def data_quality_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    t = HotelTables(spark, data_dir)
+    rates, rate_rows = rate_dimension(t.exchange_rates, p.currency_id)
+    return extract.data_quality_summary(t.room_nights, rates, rate_rows, t.room_types, p)
+
+
+def approx_reservations_by_stay_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.approx_reservations_by_stay_month(_nights(spark, data_dir, True))
+
+
+def approx_revenue_quantiles_by_market(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    p = _params(as_of)
+    return extract.approx_revenue_quantiles_by_market(fact(spark, data_dir, p, on_books(p, [0])))
