@@ -24,7 +24,16 @@ def _params(as_of=None, **kw) -> ReportParams:
     return as_params(as_of, **kw)
 
 
-def fact(spark: SparkSession, data_dir: str, p: ReportParams, where=None, active_only: bool = True) -> DataFrame:
+def fact(
+    spark: SparkSession, data_dir: str, p: ReportParams, where=None, active_only: bool = True, facts: DataFrame | None = None
+) -> DataFrame:
+    """On-the-books rows matching ``where`` (a predicate on extract columns).
+
+    With ``facts`` (a stored fact built once, see ``staylens.refresh``) the predicate filters
+    that table; otherwise the fact is built from the raw extract with the predicate at the scan.
+    """
+    if facts is not None:
+        return facts if where is None else facts.filter(where)
     t = HotelTables(spark, data_dir)
     return otb_fact(t.room_nights, t.exchange_rates, p, where=where, active_only=active_only)
 
@@ -34,108 +43,108 @@ def build_otb_fact(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return fact(spark, data_dir, _params(as_of))
 
 
-def monthly_otb(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def monthly_otb(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return monthly.monthly_otb(fact(spark, data_dir, p, on_books(p, range(p.n_years))), p)
+    return monthly.monthly_otb(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts), p)
 
 
-def bob_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def bob_report(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return bob.bob_report(fact(spark, data_dir, p, on_books(p, [0, 1])), p)
+    return bob.bob_report(fact(spark, data_dir, p, on_books(p, [0, 1]), facts=facts), p)
 
 
-def bob_by_month_market_year(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def bob_by_month_market_year(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years))))
+    return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts))
 
 
-def today_metrics(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def today_metrics(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return today.today_metrics(fact(spark, data_dir, p, today.sold_on_as_of(p)))
+    return today.today_metrics(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts))
 
 
-def today_agent_rn(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def today_agent_rn(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return today.today_agent_rn(fact(spark, data_dir, p, today.sold_on_as_of(p)))
+    return today.today_agent_rn(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts))
 
 
-def today_rn_by_month(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def today_rn_by_month(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return today.today_rn_by_month(fact(spark, data_dir, p, today.sold_on_as_of(p)))
+    return today.today_rn_by_month(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts))
 
 
-def _top(spark, data_dir, p):
-    return daily.topn_markets(fact(spark, data_dir, p, on_books(p, [0])), p.top_markets)
+def _top(spark, data_dir, p, facts=None):
+    return daily.topn_markets(fact(spark, data_dir, p, on_books(p, [0]), facts=facts), p.top_markets)
 
 
-def topn_markets(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def topn_markets(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return _top(spark, data_dir, p)
+    return _top(spark, data_dir, p, facts)
 
 
-def today_rn_by_month_market(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def today_rn_by_month_market(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    sold = fact(spark, data_dir, p, today.sold_on_as_of(p))
-    return daily.today_rn_by_month_market(sold, _top(spark, data_dir, p))
+    sold = fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts)
+    return daily.today_rn_by_month_market(sold, _top(spark, data_dir, p, facts))
 
 
-def daily_market_rn(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def daily_market_rn(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    y0 = fact(spark, data_dir, p, on_books(p, [0]))
+    y0 = fact(spark, data_dir, p, on_books(p, [0]), facts=facts)
     return daily.daily_market_rn(y0, daily.topn_markets(y0, p.top_markets))
 
 
-def daily_market_rn_prior(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def daily_market_rn_prior(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    markets = daily.daily_markets(_top(spark, data_dir, p))
-    return daily.daily_market_rn_prior(fact(spark, data_dir, p, on_books(p, [1])), markets)
+    markets = daily.daily_markets(_top(spark, data_dir, p, facts))
+    return daily.daily_market_rn_prior(fact(spark, data_dir, p, on_books(p, [1]), facts=facts), markets)
 
 
-def daily_rn_totals_prior(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def daily_rn_totals_prior(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    markets = daily.daily_markets(_top(spark, data_dir, p))
-    return daily.daily_rn_totals_prior(fact(spark, data_dir, p, on_books(p, range(1, p.n_years))), markets)
+    markets = daily.daily_markets(_top(spark, data_dir, p, facts))
+    return daily.daily_rn_totals_prior(fact(spark, data_dir, p, on_books(p, range(1, p.n_years)), facts=facts), markets)
 
 
-def booking_pace(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def booking_pace(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return pace.booking_pace(fact(spark, data_dir, p, pace.pace_rows(p)), p)
+    return pace.booking_pace(fact(spark, data_dir, p, pace.pace_rows(p), facts=facts), p)
 
 
-def annual_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def annual_revenue(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return pace.annual_revenue(fact(spark, data_dir, p, on_books(p, [0])))
+    return pace.annual_revenue(fact(spark, data_dir, p, on_books(p, [0]), facts=facts))
 
 
-def agent_performance(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def agent_performance(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    rows = fact(spark, data_dir, p, on_books(p, [0, 1]) & F.col("agent").isNotNull())
+    rows = fact(spark, data_dir, p, on_books(p, [0, 1]) & F.col("agent").isNotNull(), facts=facts)
     return pace.agent_performance(rows, p)
 
 
-def market_yearly(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def market_yearly(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    rows = fact(spark, data_dir, p, on_books(p, range(p.n_years)) & F.col("market").isNotNull())
+    rows = fact(spark, data_dir, p, on_books(p, range(p.n_years)) & F.col("market").isNotNull(), facts=facts)
     return pace.market_yearly(rows, p)
 
 
-def _heatmap_groups(spark, data_dir, p):
+def _heatmap_groups(spark, data_dir, p, facts=None):
     t = HotelTables(spark, data_dir)
-    return heatmap.heatmap_groups(fact(spark, data_dir, p, heatmap.forward_rows(p)), t.room_types)
+    return heatmap.heatmap_groups(fact(spark, data_dir, p, heatmap.forward_rows(p), facts=facts), t.room_types)
 
 
-def _cells(spark, data_dir, p):
-    return heatmap.rn_heatmap_cells(_heatmap_groups(spark, data_dir, p))
+def _cells(spark, data_dir, p, facts=None):
+    return heatmap.rn_heatmap_cells(_heatmap_groups(spark, data_dir, p, facts))
 
 
-def rn_heatmap_cells(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return _cells(spark, data_dir, _params(as_of))
+def rn_heatmap_cells(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    return _cells(spark, data_dir, _params(as_of), facts)
 
 
-def rn_heatmap_wide(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def rn_heatmap_wide(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
     ids = heatmap.room_type_ids(HotelTables(spark, data_dir).room_types)
-    return heatmap.rn_heatmap_wide(_heatmap_groups(spark, data_dir, p), ids)
+    return heatmap.rn_heatmap_wide(_heatmap_groups(spark, data_dir, p, facts), ids)
 
 
 def unpivot_heatmap_wide(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -143,41 +152,41 @@ def unpivot_heatmap_wide(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return heatmap.unpivot_heatmap_wide(rn_heatmap_wide(spark, data_dir, as_of), ids)
 
 
-def rn_period_total(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def rn_period_total(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return heatmap.rn_period_total(fact(spark, data_dir, p, heatmap.forward_rows(p)))
+    return heatmap.rn_period_total(fact(spark, data_dir, p, heatmap.forward_rows(p), facts=facts))
 
 
-def occupancy_by_cell(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def occupancy_by_cell(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return heatmap.occupancy_by_cell(_cells(spark, data_dir, p), HotelTables(spark, data_dir).room_types)
+    return heatmap.occupancy_by_cell(_cells(spark, data_dir, p, facts), HotelTables(spark, data_dir).room_types)
 
 
-def estimated_revenue(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return heatmap.estimated_revenue(_cells(spark, data_dir, _params(as_of)))
+def estimated_revenue(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    return heatmap.estimated_revenue(_cells(spark, data_dir, _params(as_of), facts))
 
 
-def heat_intensity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return heatmap.heat_intensity(_cells(spark, data_dir, _params(as_of)))
+def heat_intensity(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    return heatmap.heat_intensity(_cells(spark, data_dir, _params(as_of), facts))
 
 
-def month_room_total(spark: SparkSession, data_dir: str, as_of=None, markets=None) -> DataFrame:
+def month_room_total(spark: SparkSession, data_dir: str, as_of=None, facts=None, markets=None) -> DataFrame:
     p = _params(as_of)
     if markets is None:
         listed = HotelTables(spark, data_dir).market_budget.select("market")
     else:
         listed = spark.createDataFrame([(m,) for m in markets], "market string")
-    return heatmap.month_room_total(_cells(spark, data_dir, p), listed)
+    return heatmap.month_room_total(_cells(spark, data_dir, p, facts), listed)
 
 
-def market_room_period_total(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return heatmap.market_room_period_total(_cells(spark, data_dir, _params(as_of)))
+def market_room_period_total(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    return heatmap.market_room_period_total(_cells(spark, data_dir, _params(as_of), facts))
 
 
-def period_occupancy(spark: SparkSession, data_dir: str, as_of=None, nights_open=None) -> DataFrame:
+def period_occupancy(spark: SparkSession, data_dir: str, as_of=None, facts=None, nights_open=None) -> DataFrame:
     p = _params(as_of)
     t = HotelTables(spark, data_dir)
-    groups = _heatmap_groups(spark, data_dir, p)
+    groups = _heatmap_groups(spark, data_dir, p, facts)
     # the all-rooms line over all months and markets counts every forward night
     total = groups.filter(F.col("is_month_total") & (F.col("room_type") == heatmap.ALL_ROOMS)).select(
         F.lit("year_total_rn").alias("key"), F.col("rn").alias("value")
@@ -186,37 +195,37 @@ def period_occupancy(spark: SparkSession, data_dir: str, as_of=None, nights_open
     return heatmap.period_occupancy(total, t.room_types, nights)
 
 
-def ordered_markets(spark: SparkSession, data_dir: str, as_of=None, markets=None) -> DataFrame:
+def ordered_markets(spark: SparkSession, data_dir: str, as_of=None, facts=None, markets=None) -> DataFrame:
     p = _params(as_of)
     if markets is None:
         listed = heatmap.budget_markets(HotelTables(spark, data_dir).market_budget)
     else:
         listed = heatmap.listed_markets(spark, list(markets))
-    return heatmap.ordered_markets(_cells(spark, data_dir, p), listed)
+    return heatmap.ordered_markets(_cells(spark, data_dir, p, facts), listed)
 
 
-def _alos_long(spark, data_dir, p):
+def _alos_long(spark, data_dir, p, facts=None):
     rows = on_books(p, [0, 1]) & (F.datediff("departure_date", "arrival_date") > 0)
-    return alos.alos_adb_by_month(fact(spark, data_dir, p, rows))
+    return alos.alos_adb_by_month(fact(spark, data_dir, p, rows, facts=facts))
 
 
-def alos_adb_by_month(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return _alos_long(spark, data_dir, _params(as_of))
+def alos_adb_by_month(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    return _alos_long(spark, data_dir, _params(as_of), facts)
 
 
-def alos_adb_wide(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def alos_adb_wide(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return alos.alos_adb_wide(_alos_long(spark, data_dir, p), p)
+    return alos.alos_adb_wide(_alos_long(spark, data_dir, p, facts), p)
 
 
-def alos_adb_yoy(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def alos_adb_yoy(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return alos.alos_adb_yoy(_alos_long(spark, data_dir, p), p)
+    return alos.alos_adb_yoy(_alos_long(spark, data_dir, p, facts), p)
 
 
-def alos_intensity(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def alos_intensity(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return alos.alos_intensity(alos.alos_adb_yoy(_alos_long(spark, data_dir, p), p))
+    return alos.alos_intensity(alos.alos_adb_yoy(_alos_long(spark, data_dir, p, facts), p))
 
 
 def unpack_alos_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,96 +236,96 @@ def latest_alos_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return alos.unpack_alos_documents(alos.latest_document(HotelTables(spark, data_dir).alos_documents))
 
 
-def _bob(spark, data_dir, p):
-    return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years))))
+def _bob(spark, data_dir, p, facts=None):
+    return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts))
 
 
-def bob_year_totals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def bob_year_totals(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return bob_views.bob_year_totals(_bob(spark, data_dir, p), p)
+    return bob_views.bob_year_totals(_bob(spark, data_dir, p, facts), p)
 
 
-def bob_kpi_yoy(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def bob_kpi_yoy(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return bob_views.bob_kpi_yoy(bob_views.bob_year_totals(_bob(spark, data_dir, p), p))
+    return bob_views.bob_kpi_yoy(bob_views.bob_year_totals(_bob(spark, data_dir, p, facts), p))
 
 
-def bob_monthly_series(spark: SparkSession, data_dir: str, as_of=None, markets=None) -> DataFrame:
+def bob_monthly_series(spark: SparkSession, data_dir: str, as_of=None, facts=None, markets=None) -> DataFrame:
     p = _params(as_of)
-    return bob_views.bob_monthly_series(_bob(spark, data_dir, p), p, markets)
+    return bob_views.bob_monthly_series(_bob(spark, data_dir, p, facts), p, markets)
 
 
-def bob_market_breakdown(spark: SparkSession, data_dir: str, as_of=None, month: int = 7) -> DataFrame:
+def bob_market_breakdown(spark: SparkSession, data_dir: str, as_of=None, facts=None, month: int = 7) -> DataFrame:
     p = _params(as_of)
-    return bob_views.bob_market_breakdown(_bob(spark, data_dir, p), p, month)
+    return bob_views.bob_market_breakdown(_bob(spark, data_dir, p, facts), p, month)
 
 
-def bob_yoy_by_market(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def bob_yoy_by_market(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return bob_views.bob_yoy_by_market(_bob(spark, data_dir, p), p)
+    return bob_views.bob_yoy_by_market(_bob(spark, data_dir, p, facts), p)
 
 
-def market_mix_share(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    return bob_views.market_mix_share(_bob(spark, data_dir, _params(as_of)))
+def market_mix_share(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    return bob_views.market_mix_share(_bob(spark, data_dir, _params(as_of), facts))
 
 
-def _five_years(spark, data_dir, p):
-    return fact(spark, data_dir, p, on_books(p, range(p.n_years)))
+def _five_years(spark, data_dir, p, facts=None):
+    return fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts)
 
 
-def room_type_mix(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def room_type_mix(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return mix.room_type_mix(_five_years(spark, data_dir, p), HotelTables(spark, data_dir).room_types)
+    return mix.room_type_mix(_five_years(spark, data_dir, p, facts), HotelTables(spark, data_dir).room_types)
 
 
-def revpar_by_month(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def revpar_by_month(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
     capacity = mix.total_capacity(HotelTables(spark, data_dir).room_types)
-    return mix.revpar_by_month(_five_years(spark, data_dir, p), p, capacity)
+    return mix.revpar_by_month(_five_years(spark, data_dir, p, facts), p, capacity)
 
 
-def direct_vs_agent_mix(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def direct_vs_agent_mix(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    rows = _five_years(spark, data_dir, p)
+    rows = _five_years(spark, data_dir, p, facts)
     return mix.direct_vs_agent_mix(rows, mix.top_agent(rows))
 
 
-def rate_coverage(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def rate_coverage(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return mix.rate_coverage(fact(spark, data_dir, p), p)
+    return mix.rate_coverage(fact(spark, data_dir, p, facts=facts), p)
 
 
-def budget_variance(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def budget_variance(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    rows = fact(spark, data_dir, p, on_books(p, [0]) & F.col("market").isNotNull())
+    rows = fact(spark, data_dir, p, on_books(p, [0]) & F.col("market").isNotNull(), facts=facts)
     return mix.budget_variance(rows, HotelTables(spark, data_dir).market_budget, p)
 
 
-def occupancy_calendar(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def occupancy_calendar(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
     capacity = mix.total_capacity(HotelTables(spark, data_dir).room_types)
-    return mix.occupancy_calendar(fact(spark, data_dir, p, on_books(p, [0, 1])), p, capacity)
+    return mix.occupancy_calendar(fact(spark, data_dir, p, on_books(p, [0, 1]), facts=facts), p, capacity)
 
 
-def otb_pace_curve(spark: SparkSession, data_dir: str, as_of=None, days_out=None) -> DataFrame:
+def otb_pace_curve(spark: SparkSession, data_dir: str, as_of=None, facts=None, days_out=None) -> DataFrame:
     p = _params(as_of)
-    rows = fact(spark, data_dir, p, stay_in_years(p.years))
+    rows = fact(spark, data_dir, p, stay_in_years(p.years), facts=facts)
     return curves.otb_pace_curve(rows, p, days_out)
 
 
-def otb_history(spark: SparkSession, data_dir: str, as_of=None, days: int = 365) -> DataFrame:
+def otb_history(spark: SparkSession, data_dir: str, as_of=None, facts=None, days: int = 365) -> DataFrame:
     p = _params(as_of)
-    return curves.otb_history(fact(spark, data_dir, p, curves.history_rows(p, days)), p, days)
+    return curves.otb_history(fact(spark, data_dir, p, curves.history_rows(p, days), facts=facts), p, days)
 
 
-def daily_pickup(spark: SparkSession, data_dir: str, as_of=None, days: int = 30) -> DataFrame:
+def daily_pickup(spark: SparkSession, data_dir: str, as_of=None, facts=None, days: int = 30) -> DataFrame:
     p = _params(as_of)
-    return curves.daily_pickup(fact(spark, data_dir, p, curves.daily_pickup_rows(p, days)))
+    return curves.daily_pickup(fact(spark, data_dir, p, curves.daily_pickup_rows(p, days), facts=facts))
 
 
-def pickup_forecast_additive(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def pickup_forecast_additive(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return curves.pickup_forecast_additive(fact(spark, data_dir, p, curves.forecast_rows(p)), p)
+    return curves.pickup_forecast_additive(fact(spark, data_dir, p, curves.forecast_rows(p), facts=facts), p)
 
 
 def _nights(spark, data_dir, active_only: bool):
@@ -358,6 +367,6 @@ def approx_reservations_by_stay_month(spark: SparkSession, data_dir: str) -> Dat
     return extract.approx_reservations_by_stay_month(_nights(spark, data_dir, True))
 
 
-def approx_revenue_quantiles_by_market(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def approx_revenue_quantiles_by_market(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
-    return extract.approx_revenue_quantiles_by_market(fact(spark, data_dir, p, on_books(p, [0])))
+    return extract.approx_revenue_quantiles_by_market(fact(spark, data_dir, p, on_books(p, [0]), facts=facts))

@@ -72,8 +72,12 @@ def on_books(p: ReportParams, ks) -> Column:
     return outer & per_year
 
 
-def enrich(nights: DataFrame, rates: DataFrame, rate_rows: int, p: ReportParams) -> DataFrame:
-    """Add sale date, revenue in reporting currency, guests, length of stay and calendar keys."""
+def enrich(nights: DataFrame, rates: DataFrame, rate_rows: int, p: ReportParams, keep_sale_time: bool = False) -> DataFrame:
+    """Add sale date, revenue in reporting currency, guests, length of stay and calendar keys.
+
+    ``keep_sale_time`` keeps the raw sale instant as a last column, so a stored fact can be
+    filtered with the same raw-column predicates the reports use on the extract.
+    """
     with_keys = nights.withColumn("sale_date", utc_date("sale_time")).withColumn(
         "_rate_date",
         F.when(F.col("market") == F.lit(p.home_market), F.col("sale_date")).otherwise(F.col("stay_date")),
@@ -96,6 +100,7 @@ def enrich(nights: DataFrame, rates: DataFrame, rate_rows: int, p: ReportParams)
         (F.col("adults") + F.coalesce(F.col("children"), F.lit(0)) / F.lit(2.0)).alias("guests"),
         F.year("stay_date").alias("stay_year"),
         F.month("stay_date").alias("stay_month"),
+        *(["sale_time"] if keep_sale_time else []),
     )
 
 
@@ -105,11 +110,12 @@ def otb_fact(
     p: ReportParams,
     where: Column | None = None,
     active_only: bool = True,
+    keep_sale_time: bool = False,
 ) -> DataFrame:
     """The enriched fact; ``where`` is a predicate on raw extract columns."""
     rates, rate_rows = rate_dimension(exchange_rates, p.currency_id)
     nights = distinct_nights(room_nights, where, active_only)
-    return enrich(nights, rates, rate_rows, p)
+    return enrich(nights, rates, rate_rows, p, keep_sale_time)
 
 
 def rows_without_rate(otb: DataFrame) -> DataFrame:

@@ -117,6 +117,24 @@ def unpack_alos_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def alos_document(wide: DataFrame) -> DataFrame:
+    """The wide pivot as one row holding a JSON array of one object per market.
+
+    The array gathers one row per market into a single value, so its size is bounded by the
+    number of markets (a business dimension), not by the number of nights.  NULL fields are
+    written as JSON null so a NULL market survives the round trip.
+    """
+    return wide.agg(
+        F.to_json(F.collect_list(F.struct(*wide.columns)), {"ignoreNullFields": "false"}).alias("data")
+    )
+
+
+def read_alos_document(doc: DataFrame, wide_schema, p: ReportParams) -> DataFrame:
+    """Typed long rows (market, stay_year, stay_month, alos, adb) from a published document."""
+    rows = doc.select(F.inline(F.from_json(F.col("data"), ArrayType(wide_schema))))
+    return wide_to_long(rows, p)
+
+
 def latest_document(docs: DataFrame) -> DataFrame:
     """The newest document (greatest published_at, then doc_id): a distributed top-1 on the
     key columns, then a semi join, so the large text column never goes through the sort."""

@@ -255,3 +255,7 @@ SELECT q.stay_year, raw.rows, raw.rows - q.distinct_rows AS repeated_rows, activ
        blank_market, padded_market, unlisted_room_type, bad_stay, null_adults
 FROM q JOIN raw USING (stay_year)
 """
+
+DISTINCT_ROOM_NIGHTS_SQL = "SELECT DISTINCT * FROM room_nights"
+
+DISTINCT_EXCHANGE_RATES_SQL = "SELECT DISTINCT rate_date, currency_id, rate FROM exchange_rates"
