@@ -18,8 +18,7 @@ from staylens import jobs
 from staylens.operators.otb import otb_fact
 from staylens.params import as_params
 from staylens.plans import alos
-from staylens.session import checkpoint_dir
-from staylens.sinks.publish import TableStore
+from staylens.sinks.publish import TableStore, default_store
 from staylens.sources.tables import HotelTables
 
 # (report, job, keep the previous table when the new result is empty)
@@ -46,11 +45,6 @@ REPORTS = [
 STATUS_SCHEMA = "report string, rows bigint, status string"
 
 
-def default_store(spark: SparkSession) -> TableStore:
-    """Published tables under the shared folder named by ``spark.checkpoint.dir``."""
-    return TableStore(spark, checkpoint_dir(spark).rstrip("/") + "/staylens-tables")
-
-
 def build_fact_once(spark: SparkSession, data_dir: str, store: TableStore, as_of=None) -> DataFrame:
     p = as_params(as_of)
     t = HotelTables(spark, data_dir)
