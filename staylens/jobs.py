@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staylens.functions.columns import stay_in_years
 from staylens.operators.otb import distinct_nights, on_books, otb_fact
 from staylens.params import ReportParams, as_params
-from staylens.plans import alos, bob, bob_views, curves, daily, extract, heatmap, mix, monthly, pace, today
+from staylens.plans import alos, bob, bob_views, budget, curves, daily, extract, heatmap, mix, models, monthly, pace, today
 from staylens.sources.rates import rate_dimension
 from staylens.sources.tables import HotelTables
 
@@ -370,3 +370,21 @@ def approx_reservations_by_stay_month(spark: SparkSession, data_dir: str) -> Dat
 def approx_revenue_quantiles_by_market(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     p = _params(as_of)
     return extract.approx_revenue_quantiles_by_market(fact(spark, data_dir, p, on_books(p, [0]), facts=facts))
+
+
+def budget_phasing(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    p = _params(as_of)
+    rows = fact(spark, data_dir, p, stay_in_years([p.year(1)]), facts=facts)
+    return budget.budget_phasing(rows, HotelTables(spark, data_dir).market_budget, p)
+
+
+def final_rn_forecast_model(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Learned final room nights per remaining stay date of the current year."""
+    p = _params(as_of)
+    return models.final_rn_forecast(fact(spark, data_dir, p, stay_in_years(p.years), facts=facts), p)
+
+
+def cancellation_risk_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Learned cancellation probability of active reservations arriving from the as-of date."""
+    p = _params(as_of)
+    return models.cancellation_risk(HotelTables(spark, data_dir).room_nights, p)
