@@ -388,3 +388,15 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str, as_of=None) -> D
     """Learned cancellation probability of active reservations arriving from the as-of date."""
     p = _params(as_of)
     return models.cancellation_risk(HotelTables(spark, data_dir).room_nights, p)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Held-out accuracy of the learned forecast: trained on Y2..Y4, scored on Y1 from its books
+    at the same day, against the error of taking the books as final."""
+    p = _params(as_of)
+    return models.forecast_holdout_error(fact(spark, data_dir, p, stay_in_years(p.years)), p)
+
+
+def cancellation_model_check(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Held-out area under ROC and calibration of the cancellation model on known outcomes."""
+    return models.cancellation_holdout(HotelTables(spark, data_dir).room_nights, _params(as_of))

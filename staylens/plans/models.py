@@ -21,7 +21,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,15 +77,17 @@ def books_at(otb: DataFrame, as_of: date, first: date, last: date) -> DataFrame:
 
 def train_curve_model(curve: DataFrame, seed: int = 7) -> PipelineModel:
     assembler = VectorAssembler(inputCols=CURVE_FEATURES, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="final_rn", maxIter=60, maxDepth=5, seed=seed)
-    return Pipeline(stages=[assembler, gbt]).fit(with_calendar(curve))
+    # A forest grows all its trees in the same passes over the data (one per depth level), so
+    # it trains in far fewer Spark jobs than boosting, at similar held-out error here.
+    forest = RandomForestRegressor(featuresCol="features", labelCol="final_rn", numTrees=40, maxDepth=8, seed=seed)
+    return Pipeline(stages=[assembler, forest]).fit(with_calendar(curve))
 
 
 def final_rn_forecast(otb: DataFrame, p: ReportParams, train_years: list[int] | None = None) -> DataFrame:
     """``otb``: active nights of the training years and of Y0 (no sale cut)."""
     years = train_years or [p.year(k) for k in range(1, p.n_years)]
     curve = booking_curve(otb, date(min(years), 1, 1), date(max(years), 12, 31))
-    model = train_curve_model(curve)
+    model = train_curve_model(curve.persist(StorageLevel.MEMORY_AND_DISK))
     future = books_at(otb, p.as_of, p.as_of, date(p.year(0), 12, 31))
     scored = model.transform(with_calendar(future))
     return scored.select(
@@ -100,7 +103,7 @@ def forecast_holdout_error(otb: DataFrame, p: ReportParams) -> DataFrame:
     Y1's final nights.  Returns the mean absolute error of the model and of the books alone."""
     train = [p.year(k) for k in range(2, p.n_years)]
     curve = booking_curve(otb, date(min(train), 1, 1), date(max(train), 12, 31))
-    model = train_curve_model(curve)
+    model = train_curve_model(curve.persist(StorageLevel.MEMORY_AND_DISK))
     t1 = p.cutoff(1)
     held = books_at(otb, t1, t1, date(p.year(1), 12, 31))
     scored = model.transform(with_calendar(held))
@@ -164,7 +167,7 @@ def cancellation_pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="cancelled", maxIter=100, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="cancelled", maxIter=50, regParam=0.001)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
@@ -175,8 +178,11 @@ def cancellation_training_set(res: DataFrame, p: ReportParams) -> DataFrame:
 
 
 def cancellation_risk(nights: DataFrame, p: ReportParams) -> DataFrame:
-    """Probability of cancellation for reservations active on the books with arrival ahead."""
-    res = with_agent_key(reservations(nights))
+    """Probability of cancellation for reservations active on the books with arrival ahead.
+
+    The reservation table (one row per reservation) is cached for the fit, whose indexers and
+    optimiser pass over it several times; otherwise each pass would re-shuffle the nights."""
+    res = with_agent_key(reservations(nights)).persist(StorageLevel.MEMORY_AND_DISK)
     model = cancellation_pipeline().fit(cancellation_training_set(res, p))
     ahead = res.filter(
         (F.col("active") == 1) & (F.col("arrival_date") >= F.lit(p.as_of)) & (F.col("sale_date") <= F.lit(p.as_of))
@@ -195,7 +201,7 @@ def cancellation_risk(nights: DataFrame, p: ReportParams) -> DataFrame:
 
 def cancellation_holdout(nights: DataFrame, p: ReportParams, seed: int = 42) -> DataFrame:
     """Held-out check on known outcomes: area under ROC on a 20% split, and base rate."""
-    known = cancellation_training_set(with_agent_key(reservations(nights)), p)
+    known = cancellation_training_set(with_agent_key(reservations(nights)), p).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = known.randomSplit([0.8, 0.2], seed=seed)
     scored = cancellation_pipeline().fit(train).transform(test)
     auc = BinaryClassificationEvaluator(labelCol="cancelled", rawPredictionCol="rawPrediction").evaluate(scored)
