@@ -39,7 +39,8 @@ def bob_year_totals(bob: DataFrame, p: ReportParams) -> DataFrame:
         F.sum("bob_pax").alias("guests"),
         F.sum("bob_rn").alias("rn"),
     )
-    out = _years_df(bob.sparkSession, p).join(agg, "stay_year", "left")
+    # at most one row per stay year: a bounded broadcast
+    out = _years_df(bob.sparkSession, p).join(F.broadcast(agg), "stay_year", "left")
     rev = F.coalesce(F.col("revenue"), F.lit(0.0))
     guests = F.coalesce(F.col("guests"), F.lit(0.0))
     return out.select(
@@ -75,7 +76,8 @@ def bob_monthly_series(bob: DataFrame, p: ReportParams, markets: list[str] | Non
         F.sum("bob_rn").alias("rn"),
         F.sum("bob_pax").alias("pax"),
     )
-    out = year_months(bob.sparkSession, sorted(p.years)).join(agg, ["stay_year", "stay_month"], "left")
+    # one row per (year, month) of the grid at most: a bounded broadcast
+    out = year_months(bob.sparkSession, sorted(p.years)).join(F.broadcast(agg), ["stay_year", "stay_month"], "left")
     rev = F.coalesce(F.col("revenue"), F.lit(0.0))
     return out.select(
         "stay_year",
@@ -86,20 +88,32 @@ def bob_monthly_series(bob: DataFrame, p: ReportParams, markets: list[str] | Non
     )
 
 
-def _market_years(rows: DataFrame, p: ReportParams) -> DataFrame:
-    """Every (market, stay_year) of the markets present, five years each."""
-    return rows.select("market").distinct().select("market", F.explode(_years_array(p)).alias("stay_year"))
+def _dense_market_years(cells: DataFrame, p: ReportParams) -> DataFrame:
+    """Every (market, stay_year) of the markets in ``cells`` with that year's values or NULLs.
+
+    ``cells`` holds (market, stay_year, revenue, rn, pax) for some years.  Each market's
+    years are gathered into a map of at most n_years entries and exploded over the fixed year
+    axis, so the grid needs no second pass over the data and no join.
+    """
+    per_market = cells.groupBy("market").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("stay_year", F.struct("revenue", "rn", "pax")))
+        ).alias("by_year")
+    )
+    dense = per_market.select("market", "by_year", F.explode(_years_array(p)).alias("stay_year"))
+    v = F.element_at(F.col("by_year"), F.col("stay_year"))
+    return dense.select("market", "stay_year", v["revenue"].alias("revenue"), v["rn"].alias("rn"), v["pax"].alias("pax"))
 
 
 def bob_market_breakdown(bob: DataFrame, p: ReportParams, month: int = 7) -> DataFrame:
-    rows = named_markets(bob)
-    cells = rows.filter(F.col("stay_month") == F.lit(month)).groupBy("market", "stay_year").agg(
-        F.sum(F.coalesce(F.col("bob_revenue"), F.lit(0.0))).alias("revenue"),
-        F.sum("bob_rn").alias("rn"),
-        F.sum("bob_pax").alias("pax"),
+    """Markets are those present in any month; values are for ``month`` (0 when absent)."""
+    in_month = F.col("stay_month") == F.lit(month)
+    cells = named_markets(bob).groupBy("market", "stay_year").agg(
+        F.sum(F.when(in_month, F.coalesce(F.col("bob_revenue"), F.lit(0.0)))).alias("revenue"),
+        F.sum(F.when(in_month, F.col("bob_rn"))).alias("rn"),
+        F.sum(F.when(in_month, F.col("bob_pax"))).alias("pax"),
     )
-    grid = _market_years(rows, p)
-    out = grid.join(cells, ["market", "stay_year"], "left")
+    out = _dense_market_years(cells, p)
     rev = F.coalesce(F.col("revenue"), F.lit(0.0))
     pax = F.coalesce(F.col("pax"), F.lit(0.0))
     adb = F.when((pax == 0) | (rev == 0), F.lit(0.0)).otherwise(rev / pax)
@@ -109,13 +123,12 @@ def bob_market_breakdown(bob: DataFrame, p: ReportParams, month: int = 7) -> Dat
 
 
 def bob_yoy_by_market(bob: DataFrame, p: ReportParams) -> DataFrame:
-    rows = named_markets(bob)
-    per_year = rows.groupBy("market", "stay_year").agg(
+    per_year = named_markets(bob).groupBy("market", "stay_year").agg(
         F.sum(F.coalesce(F.col("bob_revenue"), F.lit(0.0))).alias("revenue"),
         F.sum("bob_rn").alias("rn"),
         F.sum("bob_pax").alias("pax"),
     )
-    dense = _market_years(rows, p).join(per_year, ["market", "stay_year"], "left")
+    dense = _dense_market_years(per_year, p)
     rev = F.coalesce(F.col("revenue"), F.lit(0.0))
     pax = F.coalesce(F.col("pax"), F.lit(0.0))
     vals = dense.select(

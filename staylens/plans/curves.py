@@ -48,7 +48,8 @@ def otb_pace_curve(otb: DataFrame, p: ReportParams, days_out: list[int] | None =
         (F.col("id") % 12 + 1).cast("int").alias("stay_month"),
         F.explode(F.array(*[F.lit(d) for d in points])).alias("days_out"),
     )
-    dense = grid.join(per_bucket, ["stay_year", "stay_month", "days_out"], "left")
+    # at most one row per grid cell (years x 12 x lead points): a bounded broadcast
+    dense = grid.join(F.broadcast(per_bucket), ["stay_year", "stay_month", "days_out"], "left")
     running = Window.partitionBy("stay_year", "stay_month").orderBy(F.desc("days_out")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -78,17 +79,19 @@ def otb_history(otb: DataFrame, p: ReportParams, days: int = 365) -> DataFrame:
     inc = otb.groupBy("stay_year", "stay_month", day.alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("rev")
     )
+    # Each stay month's increments (at most ``days`` entries) are gathered into one map and
+    # exploded over that month's snapshot days: a dense series without a second pass.
+    per_month = inc.groupBy("stay_year", "stay_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("snapshot_date", F.struct("n", "rev")))).alias("by_day")
+    )
     month_end = F.last_day(F.make_date(F.col("stay_year"), F.col("stay_month"), F.lit(1)))
-    spine = (
-        inc.select("stay_year", "stay_month")
-        .distinct()
-        .select(
-            "stay_year",
-            "stay_month",
-            F.explode(F.sequence(F.lit(first), F.least(F.lit(p.as_of), month_end))).alias("snapshot_date"),
-        )
+    dense = per_month.select(
+        "stay_year",
+        "stay_month",
+        "by_day",
+        F.explode(F.sequence(F.lit(first), F.least(F.lit(p.as_of), month_end))).alias("snapshot_date"),
     )
-    dense = spine.join(inc, ["stay_year", "stay_month", "snapshot_date"], "left")
+    v = F.element_at(F.col("by_day"), F.col("snapshot_date"))
     running = Window.partitionBy("stay_year", "stay_month").orderBy("snapshot_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -96,8 +99,8 @@ def otb_history(otb: DataFrame, p: ReportParams, days: int = 365) -> DataFrame:
         "snapshot_date",
         "stay_year",
         "stay_month",
-        F.sum(F.coalesce(F.col("n"), F.lit(0))).over(running).cast("bigint").alias("rn"),
-        F.coalesce(F.sum("rev").over(running), F.lit(0.0)).alias("revenue"),
+        F.sum(F.coalesce(v["n"], F.lit(0))).over(running).cast("bigint").alias("rn"),
+        F.coalesce(F.sum(v["rev"]).over(running), F.lit(0.0)).alias("revenue"),
     )
     return out.filter(F.col("rn") > 0)
 
@@ -146,7 +149,8 @@ def pickup_forecast_additive(otb: DataFrame, p: ReportParams, history_years: int
     cal = days(otb.sparkSession, p.as_of, date(y0, 12, 31)).select(F.col("day").alias("stay_date"), month_day("day").alias("md"))
     leap_hist = sum(1 for y in hist if _is_leap(y))
     years_with_day = F.when(F.col("md") == F.lit("02-29"), F.lit(leap_hist)).otherwise(F.lit(len(hist)))
-    out = cal.join(per_md, "md", "left")
+    # at most 366 rows (one per calendar day): a bounded broadcast
+    out = cal.join(F.broadcast(per_md), "md", "left")
     late = (F.coalesce(F.col("final_hist"), F.lit(0)) - F.coalesce(F.col("otb_hist"), F.lit(0))).cast("double")
     pickup = F.when(years_with_day == 0, F.lit(0.0)).otherwise(late / years_with_day)
     otb_rn = F.coalesce(F.col("otb_rn"), F.lit(0)).cast("bigint")

@@ -25,7 +25,8 @@ def monthly_otb(otb: DataFrame, p: ReportParams) -> DataFrame:
         F.sum("guests").alias("pax"),
     )
     grid = year_months(otb.sparkSession, p.years)
-    out = grid.join(agg, ["stay_year", "stay_month"], "left")
+    # one row per (year, month) of the grid at most: a bounded broadcast
+    out = grid.join(F.broadcast(agg), ["stay_year", "stay_month"], "left")
     rev = F.coalesce(F.col("rev"), F.lit(0.0))
     return out.select(
         "stay_year",

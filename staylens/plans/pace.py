@@ -40,7 +40,8 @@ def booking_pace(otb: DataFrame, p: ReportParams) -> DataFrame:
         F.count(F.when(y1 & between(t1 - timedelta(days=30), t1 - timedelta(days=15)), 1)).alias("rn_16_30_y1"),
         F.count(F.when(y1 & between(t1 - timedelta(days=15), t1), 1)).alias("rn_last_15_y1"),
     )
-    out = months(otb.sparkSession).join(agg, "stay_month", "left")
+    # at most 12 rows (one per month): a bounded broadcast
+    out = months(otb.sparkSession).join(F.broadcast(agg), "stay_month", "left")
     cols = ["rn_16_30_y0", "rn_last_15_y0", "rn_16_30_y1", "rn_last_15_y1"]
     return out.select("stay_month", "month_label", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
