@@ -400,3 +400,15 @@ def forecast_backtest(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 def cancellation_model_check(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Held-out area under ROC and calibration of the cancellation model on known outcomes."""
     return models.cancellation_holdout(HotelTables(spark, data_dir).room_nights, _params(as_of))
+
+
+def rate_gaps(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Days without a usable reporting-currency rate and the nights left without revenue."""
+    p = _params(as_of)
+    return mix.rate_gaps(fact(spark, data_dir, p), HotelTables(spark, data_dir).exchange_rates, p)
+
+
+def weekday_mix(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """On-the-books nights and revenue by day of week, five years at the same-day cut."""
+    p = _params(as_of)
+    return mix.weekday_mix(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts))
