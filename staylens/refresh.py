@@ -49,7 +49,11 @@ def build_fact_once(spark: SparkSession, data_dir: str, store: TableStore, as_of
     p = as_params(as_of)
     t = HotelTables(spark, data_dir)
     fact = otb_fact(t.room_nights, t.exchange_rates, p, keep_sale_time=True)
-    store.publish("otb_fact", fact, partition_by=["stay_year"])
+    # files per stay year, rows ordered by stay date inside them: the reports' pushed
+    # stay-date and sale-time bounds then skip whole row groups.  Range partitioning on
+    # (stay date, reservation) balances tasks by sampled row counts and splits even one hot date.
+    clustered = fact.repartitionByRange("stay_date", "reservation_id").sortWithinPartitions("stay_date", "sale_time")
+    store.publish("otb_fact", clustered, partition_by=["stay_year"])
     return store.read("otb_fact")
 
 
