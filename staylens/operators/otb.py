@@ -126,8 +126,8 @@ def rows_without_rate(otb: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB text of the same fact for the default parameters, used as the shared prefix of the
-# reference queries in the tests: two rate joins (one per date role) instead of one keyed join.
+# DuckDB text of the same fact for the default parameters, the shared prefix of the SQL the
+# tests compare each report with: two rate joins (one per date role) instead of one keyed join.
 OTB_FACT_SQL = """
 WITH rn AS (SELECT DISTINCT * FROM room_nights),
 rates AS (SELECT DISTINCT rate_date, rate FROM exchange_rates WHERE currency_id = 1013),

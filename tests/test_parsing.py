@@ -2,7 +2,7 @@ import pytest
 
 from staylens.functions.parsing import packed_pair
 
-# Hand-written cell texts in the shapes archived documents contain, including broken ones.
+# Cell texts made up for the test, in the shapes archived documents contain, including broken ones.
 CELLS = [
     ("6.3 ; 31.43", (6.3, 31.43)),
     ("6,3 ; 31,43", (6.3, 31.43)),
