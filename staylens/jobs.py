@@ -9,7 +9,6 @@ used directly on a fact that was built once and persisted (see ``refresh_all_rep
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import stay_in_years
@@ -44,31 +43,37 @@ def build_otb_fact(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 
 def monthly_otb(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Room nights, revenue and revenue per guest-night per stay month for five years, each cut at the same day."""
     p = _params(as_of)
     return monthly.monthly_otb(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts), p)
 
 
 def bob_report(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Current vs last year on the books by month and market with month, market and grand totals."""
     p = _params(as_of)
     return bob.bob_report(fact(spark, data_dir, p, on_books(p, [0, 1]), facts=facts), p)
 
 
 def bob_by_month_market_year(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Revenue, guests and room nights per (stay month, market, stay year) at the same-day cut."""
     p = _params(as_of)
     return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts))
 
 
 def today_metrics(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Reservations, room nights and revenue sold on the as-of day for stays this year (always one row)."""
     p = _params(as_of)
     return today.today_metrics(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts))
 
 
 def today_agent_rn(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Room nights and revenue sold on the as-of day per travel agent (NULL agent = direct)."""
     p = _params(as_of)
     return today.today_agent_rn(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts))
 
 
 def today_rn_by_month(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Room nights, revenue and revenue per guest-night sold on the as-of day, per stay month."""
     p = _params(as_of)
     return today.today_rn_by_month(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts))
 
@@ -78,51 +83,60 @@ def _top(spark, data_dir, p, facts=None):
 
 
 def topn_markets(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """The largest source markets by current-year room nights on the books, ranked."""
     p = _params(as_of)
     return _top(spark, data_dir, p, facts)
 
 
 def today_rn_by_month_market(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Room nights sold on the as-of day per stay month for the top markets, with their totals."""
     p = _params(as_of)
     sold = fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts)
     return daily.today_rn_by_month_market(sold, _top(spark, data_dir, p, facts))
 
 
 def daily_market_rn(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Current-year room nights on the books per stay date for each top market, with its total."""
     p = _params(as_of)
     y0 = fact(spark, data_dir, p, on_books(p, [0]), facts=facts)
     return daily.daily_market_rn(y0, daily.topn_markets(y0, p.top_markets))
 
 
 def daily_market_rn_prior(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Last year's room nights at the same day per calendar day for the current daily markets."""
     p = _params(as_of)
     markets = daily.daily_markets(_top(spark, data_dir, p, facts))
     return daily.daily_market_rn_prior(fact(spark, data_dir, p, on_books(p, [1]), facts=facts), markets)
 
 
 def daily_rn_totals_prior(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Room nights per calendar day for each earlier year at its same-day cut, over the top markets."""
     p = _params(as_of)
     markets = daily.daily_markets(_top(spark, data_dir, p, facts))
     return daily.daily_rn_totals_prior(fact(spark, data_dir, p, on_books(p, range(1, p.n_years)), facts=facts), markets)
 
 
 def booking_pace(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Room nights picked up in the last 15 days and the 15 before, per stay month, against last year."""
     p = _params(as_of)
     return pace.booking_pace(fact(spark, data_dir, p, pace.pace_rows(p), facts=facts), p)
 
 
 def annual_revenue(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Total current-year revenue on the books at the as-of date (one row)."""
     p = _params(as_of)
     return pace.annual_revenue(fact(spark, data_dir, p, on_books(p, [0]), facts=facts))
 
 
 def agent_performance(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Top travel agents by current-year revenue, split by cleaned market, with last year's revenue."""
     p = _params(as_of)
     rows = fact(spark, data_dir, p, on_books(p, [0, 1]) & F.col("agent").isNotNull(), facts=facts)
     return pace.agent_performance(rows, p)
 
 
 def market_yearly(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Revenue and room nights per market for five years, each cut at the same day."""
     p = _params(as_of)
     rows = fact(spark, data_dir, p, on_books(p, range(p.n_years)) & F.col("market").isNotNull(), facts=facts)
     return pace.market_yearly(rows, p)
@@ -138,39 +152,47 @@ def _cells(spark, data_dir, p, facts=None):
 
 
 def rn_heatmap_cells(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Forward heat-map cells: room nights and revenue per guest-night by month, market and room type."""
     return _cells(spark, data_dir, _params(as_of), facts)
 
 
 def rn_heatmap_wide(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """The forward heat map pivoted: one row per month and market, a column pair per room type."""
     p = _params(as_of)
     ids = heatmap.room_type_ids(HotelTables(spark, data_dir).room_types)
     return heatmap.rn_heatmap_wide(_heatmap_groups(spark, data_dir, p, facts), ids)
 
 
 def unpivot_heatmap_wide(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The pivoted heat map turned back into long cells (equals the cell report)."""
     ids = heatmap.room_type_ids(HotelTables(spark, data_dir).room_types)
     return heatmap.unpivot_heatmap_wide(rn_heatmap_wide(spark, data_dir, as_of), ids)
 
 
 def rn_period_total(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Room nights on the books for all forward stays, as one key-value row (none when empty)."""
     p = _params(as_of)
     return heatmap.rn_period_total(fact(spark, data_dir, p, heatmap.forward_rows(p), facts=facts))
 
 
 def occupancy_by_cell(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Occupancy of each forward heat-map cell against rooms of the type times days in the month."""
     p = _params(as_of)
     return heatmap.occupancy_by_cell(_cells(spark, data_dir, p, facts), HotelTables(spark, data_dir).room_types)
 
 
 def estimated_revenue(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Estimated revenue of each forward heat-map cell: room nights times the cell price."""
     return heatmap.estimated_revenue(_cells(spark, data_dir, _params(as_of), facts))
 
 
 def heat_intensity(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Colour intensity of market cells relative to the busiest room type of the month and market."""
     return heatmap.heat_intensity(_cells(spark, data_dir, _params(as_of), facts))
 
 
 def month_room_total(spark: SparkSession, data_dir: str, as_of=None, facts=None, markets=None) -> DataFrame:
+    """All-markets heat-map line per month and room type over the listed markets, night-weighted price."""
     p = _params(as_of)
     if markets is None:
         listed = HotelTables(spark, data_dir).market_budget.select("market")
@@ -180,10 +202,12 @@ def month_room_total(spark: SparkSession, data_dir: str, as_of=None, facts=None,
 
 
 def market_room_period_total(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Per market and room type over all forward months: room nights and night-weighted price."""
     return heatmap.market_room_period_total(_cells(spark, data_dir, _params(as_of), facts))
 
 
 def period_occupancy(spark: SparkSession, data_dir: str, as_of=None, facts=None, nights_open=None) -> DataFrame:
+    """Occupancy of the whole forward period against all rooms times the nights the hotel is open."""
     p = _params(as_of)
     t = HotelTables(spark, data_dir)
     groups = _heatmap_groups(spark, data_dir, p, facts)
@@ -196,6 +220,7 @@ def period_occupancy(spark: SparkSession, data_dir: str, as_of=None, facts=None,
 
 
 def ordered_markets(spark: SparkSession, data_dir: str, as_of=None, facts=None, markets=None) -> DataFrame:
+    """Business display order of the markets present in the forward heat map, totals last."""
     p = _params(as_of)
     if markets is None:
         listed = heatmap.budget_markets(HotelTables(spark, data_dir).market_budget)
@@ -210,29 +235,35 @@ def _alos_long(spark, data_dir, p, facts=None):
 
 
 def alos_adb_by_month(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Average length of stay and revenue per stay night by market and month, two years at the same-day cut."""
     return _alos_long(spark, data_dir, _params(as_of), facts)
 
 
 def alos_adb_wide(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Length of stay and revenue per stay night pivoted: one row per market, a column pair per month."""
     p = _params(as_of)
     return alos.alos_adb_wide(_alos_long(spark, data_dir, p, facts), p)
 
 
 def alos_adb_yoy(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Change of length of stay and of revenue per stay night, current vs previous year."""
     p = _params(as_of)
     return alos.alos_adb_yoy(_alos_long(spark, data_dir, p, facts), p)
 
 
 def alos_intensity(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Length-of-stay colour scale (0 to 1) per market and month."""
     p = _params(as_of)
     return alos.alos_intensity(alos.alos_adb_yoy(_alos_long(spark, data_dir, p, facts), p))
 
 
 def unpack_alos_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every readable cell of the archived length-of-stay documents."""
     return alos.unpack_alos_documents(HotelTables(spark, data_dir).alos_documents)
 
 
 def latest_alos_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the most recently published length-of-stay document."""
     return alos.unpack_alos_documents(alos.latest_document(HotelTables(spark, data_dir).alos_documents))
 
 
@@ -241,31 +272,37 @@ def _bob(spark, data_dir, p, facts=None):
 
 
 def bob_year_totals(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Yearly totals over all markets: revenue, guests, room nights and revenue per guest-night."""
     p = _params(as_of)
     return bob_views.bob_year_totals(_bob(spark, data_dir, p, facts), p)
 
 
 def bob_kpi_yoy(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Yearly revenue, room nights and revenue per guest-night with change against the year before."""
     p = _params(as_of)
     return bob_views.bob_kpi_yoy(bob_views.bob_year_totals(_bob(spark, data_dir, p, facts), p))
 
 
 def bob_monthly_series(spark: SparkSession, data_dir: str, as_of=None, facts=None, markets=None) -> DataFrame:
+    """Monthly series per year over a chosen set of markets."""
     p = _params(as_of)
     return bob_views.bob_monthly_series(_bob(spark, data_dir, p, facts), p, markets)
 
 
 def bob_market_breakdown(spark: SparkSession, data_dir: str, as_of=None, facts=None, month: int = 7) -> DataFrame:
+    """For one stay month, every market's figures in each of the five years."""
     p = _params(as_of)
     return bob_views.bob_market_breakdown(_bob(spark, data_dir, p, facts), p, month)
 
 
 def bob_yoy_by_market(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Year-over-year change per market for each pair of consecutive years."""
     p = _params(as_of)
     return bob_views.bob_yoy_by_market(_bob(spark, data_dir, p, facts), p)
 
 
 def market_mix_share(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Share of each market in the month's room nights and revenue, five years at the same-day cut."""
     return bob_views.market_mix_share(_bob(spark, data_dir, _params(as_of), facts))
 
 
@@ -274,56 +311,66 @@ def _five_years(spark, data_dir, p, facts=None):
 
 
 def room_type_mix(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Room nights, revenue and revenue per guest-night by room type and month, with shares."""
     p = _params(as_of)
     return mix.room_type_mix(_five_years(spark, data_dir, p, facts), HotelTables(spark, data_dir).room_types)
 
 
 def revpar_by_month(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Occupancy, average rate and revenue per available room per stay month, five years."""
     p = _params(as_of)
     capacity = mix.total_capacity(HotelTables(spark, data_dir).room_types)
     return mix.revpar_by_month(_five_years(spark, data_dir, p, facts), p, capacity)
 
 
 def direct_vs_agent_mix(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Room nights and revenue split between direct bookings, the largest agent and other agents."""
     p = _params(as_of)
     rows = _five_years(spark, data_dir, p, facts)
     return mix.direct_vs_agent_mix(rows, mix.top_agent(rows))
 
 
 def rate_coverage(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Active nights per stay month without a usable exchange rate (so without revenue)."""
     p = _params(as_of)
     return mix.rate_coverage(fact(spark, data_dir, p, facts=facts), p)
 
 
 def budget_variance(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Current-year revenue, guests and revenue per guest-night per market against the budget."""
     p = _params(as_of)
     rows = fact(spark, data_dir, p, on_books(p, [0]) & F.col("market").isNotNull(), facts=facts)
     return mix.budget_variance(rows, HotelTables(spark, data_dir).market_budget, p)
 
 
 def occupancy_calendar(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Rooms sold and occupancy per day of the current year against the same day last year."""
     p = _params(as_of)
     capacity = mix.total_capacity(HotelTables(spark, data_dir).room_types)
     return mix.occupancy_calendar(fact(spark, data_dir, p, on_books(p, [0, 1]), facts=facts), p, capacity)
 
 
 def otb_pace_curve(spark: SparkSession, data_dir: str, as_of=None, facts=None, days_out=None) -> DataFrame:
+    """Booking curve: room nights on the books at fixed days before each stay month, five years."""
     p = _params(as_of)
     rows = fact(spark, data_dir, p, stay_in_years(p.years), facts=facts)
     return curves.otb_pace_curve(rows, p, days_out)
 
 
 def otb_history(spark: SparkSession, data_dir: str, as_of=None, facts=None, days: int = 365) -> DataFrame:
+    """Daily history of the books per future stay month over the last year of snapshot days."""
     p = _params(as_of)
     return curves.otb_history(fact(spark, data_dir, p, curves.history_rows(p, days), facts=facts), p, days)
 
 
 def daily_pickup(spark: SparkSession, data_dir: str, as_of=None, facts=None, days: int = 30) -> DataFrame:
+    """Room nights, reservations and revenue picked up on each of the last sale days, by stay month."""
     p = _params(as_of)
     return curves.daily_pickup(fact(spark, data_dir, p, curves.daily_pickup_rows(p, days), facts=facts))
 
 
 def pickup_forecast_additive(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Forecast per remaining day of the year: books now plus the average late pickup of earlier years."""
     p = _params(as_of)
     return curves.pickup_forecast_additive(fact(spark, data_dir, p, curves.forecast_rows(p), facts=facts), p)
 
@@ -333,30 +380,37 @@ def _nights(spark, data_dir, active_only: bool):
 
 
 def booking_lead_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations and room nights by lead-time band per market and arrival year."""
     return extract.booking_lead_time_profile(_nights(spark, data_dir, True))
 
 
 def los_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reservations and nights by length of stay per arrival year and market."""
     return extract.los_distribution(_nights(spark, data_dir, True))
 
 
 def cancellation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of booked room nights no longer active, by stay month and market."""
     return extract.cancellation_share(_nights(spark, data_dir, False))
 
 
 def market_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored spelling of a market with its canonical form and row count."""
     return extract.market_name_variants(_nights(spark, data_dir, False))
 
 
 def reservation_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stay per reservation rebuilt from its nights, flagged when inconsistent."""
     return extract.reservation_stays(_nights(spark, data_dir, False))
 
 
 def normalise_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every room-type spelling mapped to the dictionary, with row counts."""
     return extract.normalise_room_type(_nights(spark, data_dir, False), HotelTables(spark, data_dir).room_types)
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Counts of the extract's data problems per stay year."""
     p = _params(as_of)
     t = HotelTables(spark, data_dir)
     rates, rate_rows = rate_dimension(t.exchange_rates, p.currency_id)
@@ -364,15 +418,18 @@ def data_quality_summary(spark: SparkSession, data_dir: str, as_of=None) -> Data
 
 
 def approx_reservations_by_stay_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reservations (HyperLogLog++) and exact nights per stay month."""
     return extract.approx_reservations_by_stay_month(_nights(spark, data_dir, True))
 
 
 def approx_revenue_quantiles_by_market(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Approximate revenue-per-night quartiles and 90th percentile per market."""
     p = _params(as_of)
     return extract.approx_revenue_quantiles_by_market(fact(spark, data_dir, p, on_books(p, [0]), facts=facts))
 
 
 def budget_phasing(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Each market's yearly budget spread over the months by last year's pattern, fitting both margins."""
     p = _params(as_of)
     rows = fact(spark, data_dir, p, stay_in_years([p.year(1)]), facts=facts)
     return budget.budget_phasing(rows, HotelTables(spark, data_dir).market_budget, p)
