@@ -11,6 +11,7 @@ place while the others still run.  The run status is published as a table too.
 from __future__ import annotations
 
 import traceback
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,20 +58,35 @@ def build_fact_once(spark: SparkSession, data_dir: str, store: TableStore, as_of
     return store.read("otb_fact")
 
 
-def refresh_all_reports(spark: SparkSession, data_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
+def _run_report(spark, data_dir, as_of, facts, store, name, job, skip_if_empty):
+    try:
+        result = job(spark, data_dir, as_of, facts=facts)
+        pub = store.publish(name, result, skip_if_empty=skip_if_empty)
+        if name == "alos_adb_wide":
+            store.publish("alos_adb_document", alos.alos_document(store.read(name)))
+        return name, pub.rows, "ok"
+    except Exception:
+        traceback.print_exc()
+        return name, 0, "failed"
+
+
+def refresh_all_reports(
+    spark: SparkSession, data_dir: str, as_of=None, store: TableStore | None = None, parallelism: int = 4
+) -> DataFrame:
+    """Build the fact once, then compute and publish every report.
+
+    The reports are independent small jobs over the stored fact, so up to ``parallelism`` of
+    them are submitted at once from a thread pool (Spark schedules concurrent jobs of one
+    session side by side); each report's failure is caught and recorded on its own.
+    """
     store = store or default_store(spark)
     facts = build_fact_once(spark, data_dir, store, as_of)
-    status = []
-    for name, job, skip_if_empty in REPORTS:
-        try:
-            result = job(spark, data_dir, as_of, facts=facts)
-            pub = store.publish(name, result, skip_if_empty=skip_if_empty)
-            if name == "alos_adb_wide":
-                store.publish("alos_adb_document", alos.alos_document(store.read(name)))
-            status.append((name, pub.rows, "ok"))
-        except Exception:
-            traceback.print_exc()
-            status.append((name, 0, "failed"))
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = [
+            pool.submit(_run_report, spark, data_dir, as_of, facts, store, name, job, skip)
+            for name, job, skip in REPORTS
+        ]
+        status = [f.result() for f in futures]
     store.publish("refresh_status", spark.createDataFrame(status, STATUS_SCHEMA))
     return store.read("refresh_status")
 
