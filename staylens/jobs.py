@@ -375,38 +375,42 @@ def pickup_forecast_additive(spark: SparkSession, data_dir: str, as_of=None, fac
     return curves.pickup_forecast_additive(fact(spark, data_dir, p, curves.forecast_rows(p), facts=facts), p)
 
 
-def _nights(spark, data_dir, active_only: bool):
+def _nights(spark, data_dir, active_only: bool, nights: DataFrame | None = None):
+    """Distinct extract rows; ``nights`` is an already de-duplicated stored extract (for
+    example the output of ``ingest_room_nights``), used without another shuffle."""
+    if nights is not None:
+        return nights.filter(F.col("status") == 1) if active_only else nights
     return distinct_nights(HotelTables(spark, data_dir).room_nights, active_only=active_only)
 
 
-def booking_lead_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def booking_lead_time_profile(spark: SparkSession, data_dir: str, nights: DataFrame | None = None) -> DataFrame:
     """Reservations and room nights by lead-time band per market and arrival year."""
-    return extract.booking_lead_time_profile(_nights(spark, data_dir, True))
+    return extract.booking_lead_time_profile(_nights(spark, data_dir, True, nights))
 
 
-def los_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def los_distribution(spark: SparkSession, data_dir: str, nights: DataFrame | None = None) -> DataFrame:
     """Reservations and nights by length of stay per arrival year and market."""
-    return extract.los_distribution(_nights(spark, data_dir, True))
+    return extract.los_distribution(_nights(spark, data_dir, True, nights))
 
 
-def cancellation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_share(spark: SparkSession, data_dir: str, nights: DataFrame | None = None) -> DataFrame:
     """Share of booked room nights no longer active, by stay month and market."""
-    return extract.cancellation_share(_nights(spark, data_dir, False))
+    return extract.cancellation_share(_nights(spark, data_dir, False, nights))
 
 
-def market_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_name_variants(spark: SparkSession, data_dir: str, nights: DataFrame | None = None) -> DataFrame:
     """Every stored spelling of a market with its canonical form and row count."""
-    return extract.market_name_variants(_nights(spark, data_dir, False))
+    return extract.market_name_variants(_nights(spark, data_dir, False, nights))
 
 
-def reservation_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+def reservation_stays(spark: SparkSession, data_dir: str, nights: DataFrame | None = None) -> DataFrame:
     """One stay per reservation rebuilt from its nights, flagged when inconsistent."""
-    return extract.reservation_stays(_nights(spark, data_dir, False))
+    return extract.reservation_stays(_nights(spark, data_dir, False, nights))
 
 
-def normalise_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalise_room_type(spark: SparkSession, data_dir: str, nights: DataFrame | None = None) -> DataFrame:
     """Every room-type spelling mapped to the dictionary, with row counts."""
-    return extract.normalise_room_type(_nights(spark, data_dir, False), HotelTables(spark, data_dir).room_types)
+    return extract.normalise_room_type(_nights(spark, data_dir, False, nights), HotelTables(spark, data_dir).room_types)
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -417,9 +421,9 @@ def data_quality_summary(spark: SparkSession, data_dir: str, as_of=None) -> Data
     return extract.data_quality_summary(t.room_nights, rates, rate_rows, t.room_types, p)
 
 
-def approx_reservations_by_stay_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reservations_by_stay_month(spark: SparkSession, data_dir: str, nights: DataFrame | None = None) -> DataFrame:
     """Approximate distinct reservations (HyperLogLog++) and exact nights per stay month."""
-    return extract.approx_reservations_by_stay_month(_nights(spark, data_dir, True))
+    return extract.approx_reservations_by_stay_month(_nights(spark, data_dir, True, nights))
 
 
 def approx_revenue_quantiles_by_market(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
