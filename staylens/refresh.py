@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import jobs
-from staylens.operators.otb import otb_fact
+from staylens.operators.otb import otb_fact, rows_without_rate
 from staylens.params import as_params
 from staylens.plans import alos
 from staylens.sinks.publish import TableStore, default_store
@@ -55,7 +55,10 @@ def build_fact_once(spark: SparkSession, data_dir: str, store: TableStore, as_of
     # (stay date, reservation) balances tasks by sampled row counts and splits even one hot date.
     clustered = fact.repartitionByRange("stay_date", "reservation_id").sortWithinPartitions("stay_date", "sale_time")
     store.publish("otb_fact", clustered, partition_by=["stay_year"])
-    return store.read("otb_fact")
+    stored = store.read("otb_fact")
+    # refresh log: active nights, and those without a usable rate (they carry no revenue)
+    store.publish("otb_fact_rate_coverage", rows_without_rate(stored))
+    return stored
 
 
 def _run_report(spark, data_dir, as_of, facts, store, name, job, skip_if_empty):
