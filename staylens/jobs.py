@@ -24,7 +24,13 @@ def _params(as_of=None, **kw) -> ReportParams:
 
 
 def fact(
-    spark: SparkSession, data_dir: str, p: ReportParams, where=None, active_only: bool = True, facts: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    p: ReportParams,
+    where=None,
+    active_only: bool = True,
+    facts: DataFrame | None = None,
+    tables: HotelTables | None = None,
 ) -> DataFrame:
     """On-the-books rows matching ``where`` (a predicate on extract columns).
 
@@ -33,8 +39,8 @@ def fact(
     """
     if facts is not None:
         return facts if where is None else facts.filter(where)
-    t = HotelTables(spark, data_dir)
-    return otb_fact(t.room_nights, t.exchange_rates, p, where=where, active_only=active_only)
+    t = tables or HotelTables(spark, data_dir)
+    return otb_fact(t.room_nights, t.exchange_rates, p, where=where, active_only=active_only, rates=t.rates(p.currency_id))
 
 
 def build_otb_fact(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -78,8 +84,8 @@ def today_rn_by_month(spark: SparkSession, data_dir: str, as_of=None, facts=None
     return today.today_rn_by_month(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts))
 
 
-def _top(spark, data_dir, p, facts=None):
-    return daily.topn_markets(fact(spark, data_dir, p, on_books(p, [0]), facts=facts), p.top_markets)
+def _top(spark, data_dir, p, facts=None, tables=None):
+    return daily.topn_markets(fact(spark, data_dir, p, on_books(p, [0]), facts=facts, tables=tables), p.top_markets)
 
 
 def topn_markets(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
@@ -91,8 +97,9 @@ def topn_markets(spark: SparkSession, data_dir: str, as_of=None, facts=None) ->
 def today_rn_by_month_market(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Room nights sold on the as-of day per stay month for the top markets, with their totals."""
     p = _params(as_of)
-    sold = fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts)
-    return daily.today_rn_by_month_market(sold, _top(spark, data_dir, p, facts))
+    t = HotelTables(spark, data_dir)
+    sold = fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts, tables=t)
+    return daily.today_rn_by_month_market(sold, _top(spark, data_dir, p, facts, t))
 
 
 def daily_market_rn(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
@@ -105,15 +112,19 @@ def daily_market_rn(spark: SparkSession, data_dir: str, as_of=None, facts=None)
 def daily_market_rn_prior(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Last year's room nights at the same day per calendar day for the current daily markets."""
     p = _params(as_of)
-    markets = daily.daily_markets(_top(spark, data_dir, p, facts))
-    return daily.daily_market_rn_prior(fact(spark, data_dir, p, on_books(p, [1]), facts=facts), markets)
+    t = HotelTables(spark, data_dir)
+    markets = daily.daily_markets(_top(spark, data_dir, p, facts, t))
+    return daily.daily_market_rn_prior(fact(spark, data_dir, p, on_books(p, [1]), facts=facts, tables=t), markets)
 
 
 def daily_rn_totals_prior(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Room nights per calendar day for each earlier year at its same-day cut, over the top markets."""
     p = _params(as_of)
-    markets = daily.daily_markets(_top(spark, data_dir, p, facts))
-    return daily.daily_rn_totals_prior(fact(spark, data_dir, p, on_books(p, range(1, p.n_years)), facts=facts), markets)
+    t = HotelTables(spark, data_dir)
+    markets = daily.daily_markets(_top(spark, data_dir, p, facts, t))
+    return daily.daily_rn_totals_prior(
+        fact(spark, data_dir, p, on_books(p, range(1, p.n_years)), facts=facts, tables=t), markets
+    )
 
 
 def booking_pace(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:

@@ -111,9 +111,11 @@ def otb_fact(
     where: Column | None = None,
     active_only: bool = True,
     keep_sale_time: bool = False,
+    rates: tuple[DataFrame, int] | None = None,
 ) -> DataFrame:
-    """The enriched fact; ``where`` is a predicate on raw extract columns."""
-    rates, rate_rows = rate_dimension(exchange_rates, p.currency_id)
+    """The enriched fact; ``where`` is a predicate on raw extract columns.  ``rates`` is an
+    already checked (dimension, row count) pair; without it the rates are checked here."""
+    rates, rate_rows = rates or rate_dimension(exchange_rates, p.currency_id)
     nights = distinct_nights(room_nights, where, active_only)
     return enrich(nights, rates, rate_rows, p, keep_sale_time)
 

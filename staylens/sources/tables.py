@@ -21,6 +21,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from staylens.sources.rates import rate_dimension
+
 ROOM_NIGHTS_SCHEMA = StructType(
     [
         StructField("reservation_id", LongType()),
@@ -122,11 +124,21 @@ def read_declared(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class HotelTables:
-    """Lazy access to the tables of one data folder."""
+    """Lazy access to the tables of one data folder.
+
+    ``rates(currency_id)`` returns the checked rate dimension and its row count, computed once
+    per instance, so a job that builds several fact slices proves and counts the rates once.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._rates: dict[int, tuple[DataFrame, int]] = {}
+
+    def rates(self, currency_id: int) -> tuple[DataFrame, int]:
+        if currency_id not in self._rates:
+            self._rates[currency_id] = rate_dimension(self.exchange_rates, currency_id)
+        return self._rates[currency_id]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
