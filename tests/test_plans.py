@@ -49,3 +49,29 @@ def test_projection_is_pruned(spark, data_root):
 def test_top_markets_is_a_distributed_take(spark, data_root):
     physical = plan(jobs.topn_markets(spark, os.path.join(data_root, "sf0.001")))
     assert "TakeOrderedAndProject" in physical
+
+
+REPORTS = [
+    "build_otb_fact", "today_metrics", "monthly_otb", "rn_heatmap_cells", "rn_heatmap_wide", "rn_period_total",
+    "unpivot_heatmap_wide", "alos_adb_by_month", "alos_adb_wide", "bob_by_month_market_year", "today_agent_rn",
+    "today_rn_by_month", "topn_markets", "today_rn_by_month_market", "daily_market_rn", "daily_market_rn_prior",
+    "daily_rn_totals_prior", "booking_pace", "annual_revenue", "agent_performance", "market_yearly", "bob_report",
+    "bob_year_totals", "bob_kpi_yoy", "bob_monthly_series", "bob_market_breakdown", "bob_yoy_by_market",
+    "market_mix_share", "occupancy_by_cell", "estimated_revenue", "heat_intensity", "month_room_total",
+    "market_room_period_total", "period_occupancy", "ordered_markets", "alos_adb_yoy", "alos_intensity",
+    "budget_variance", "rate_coverage", "room_type_mix", "revpar_by_month", "direct_vs_agent_mix",
+    "occupancy_calendar", "otb_pace_curve", "otb_history", "daily_pickup", "pickup_forecast_additive",
+    "booking_lead_time_profile", "los_distribution", "cancellation_share", "market_name_variants",
+    "reservation_stays", "normalise_room_type", "data_quality_summary", "approx_reservations_by_stay_month",
+    "approx_revenue_quantiles_by_market", "rate_gaps", "weekday_mix",
+]
+
+
+def test_no_pairwise_joins_and_few_fact_scans(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    for name in REPORTS:
+        text = plan(getattr(jobs, name)(spark, d))
+        head = text.split("\n\n")[0]
+        assert "BroadcastNestedLoopJoin" not in head and "CartesianProduct" not in head, name
+        scans = [b for b in text.split("\n\n") if "Scan parquet" in b and "room_nights.parquet" in b]
+        assert len(scans) <= 2, (name, len(scans))
