@@ -484,3 +484,9 @@ def weekday_mix(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> D
     """On-the-books nights and revenue by day of week, five years at the same-day cut."""
     p = _params(as_of)
     return mix.weekday_mix(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts))
+
+
+def market_pickup(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Nights and revenue picked up per market in the last 7 and 30 sale days, against last year."""
+    p = _params(as_of)
+    return pace.market_pickup(fact(spark, data_dir, p, pace.market_pickup_rows(p), facts=facts), p)

@@ -46,6 +46,32 @@ def booking_pace(otb: DataFrame, p: ReportParams) -> DataFrame:
     return out.select("stay_month", "month_label", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
 
 
+def market_pickup_rows(p: ReportParams, days: int = 30) -> Column:
+    """Raw-column predicate: current-year stays sold in the last ``days`` days, and last
+    year's stays sold in the same days before its cutoff."""
+    t0, t1 = p.as_of, p.cutoff(1)
+    y0 = stay_in_years([p.year(0)]) & sold_after(t0 - timedelta(days=days)) & sold_on_or_before(t0)
+    y1 = stay_in_years([p.year(1)]) & sold_after(t1 - timedelta(days=days)) & sold_on_or_before(t1)
+    return stay_in_years([p.year(1), p.year(0)]) & (y0 | y1)
+
+
+def market_pickup(otb: DataFrame, p: ReportParams, short: int = 7, long: int = 30) -> DataFrame:
+    """Per market: nights and revenue picked up in the last ``short`` and ``long`` sale days
+    for current-year stays, and in the same windows before last year's cutoff."""
+    t0, t1 = p.as_of, p.cutoff(1)
+    sd, sy = F.col("sale_date"), F.col("stay_year")
+    aggs = []
+    for k, t in ((0, t0), (1, t1)):
+        in_year = sy == F.lit(p.year(k))
+        for n in (short, long):
+            window = in_year & (sd > F.lit(t - timedelta(days=n))) & (sd <= F.lit(t))
+            aggs += [
+                F.count(F.when(window, 1)).alias(f"rn_{n}d_y{k}"),
+                F.coalesce(F.sum(F.when(window, F.col("revenue"))), F.lit(0.0)).alias(f"revenue_{n}d_y{k}"),
+            ]
+    return otb.groupBy("market").agg(*aggs)
+
+
 def annual_revenue(otb_y0: DataFrame) -> DataFrame:
     return otb_y0.agg(F.coalesce(round_half_away(F.sum("revenue")), F.lit(0.0)).alias("total_revenue_y0"))
 
@@ -136,3 +162,18 @@ def _market_yearly_sql() -> str:
 
 
 MARKET_YEARLY_SQL = _market_yearly_sql()
+
+
+def _market_pickup_sql() -> str:
+    cols = []
+    for k, (y, t) in enumerate(((2026, "2026-06-15"), (2025, "2025-06-15"))):
+        for n in (7, 30):
+            w = f"stay_year = {y} AND sale_date > DATE '{t}' - INTERVAL {n} DAY AND sale_date <= DATE '{t}'"
+            cols.append(f"COUNT(*) FILTER (WHERE {w}) AS rn_{n}d_y{k}")
+            cols.append(f"COALESCE(SUM(revenue) FILTER (WHERE {w}), 0) AS revenue_{n}d_y{k}")
+    where = ("(stay_year = 2026 AND sale_date > DATE '2026-06-15' - INTERVAL 30 DAY AND sale_date <= DATE '2026-06-15') "
+             "OR (stay_year = 2025 AND sale_date > DATE '2025-06-15' - INTERVAL 30 DAY AND sale_date <= DATE '2025-06-15')")
+    return OTB_FACT_SQL + f"SELECT market, {', '.join(cols)} FROM otb WHERE {where} GROUP BY market"
+
+
+MARKET_PICKUP_SQL = _market_pickup_sql()

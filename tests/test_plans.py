@@ -63,7 +63,7 @@ REPORTS = [
     "occupancy_calendar", "otb_pace_curve", "otb_history", "daily_pickup", "pickup_forecast_additive",
     "booking_lead_time_profile", "los_distribution", "cancellation_share", "market_name_variants",
     "reservation_stays", "normalise_room_type", "data_quality_summary", "approx_reservations_by_stay_month",
-    "approx_revenue_quantiles_by_market", "rate_gaps", "weekday_mix",
+    "approx_revenue_quantiles_by_market", "rate_gaps", "weekday_mix", "market_pickup",
 ]
 
 
