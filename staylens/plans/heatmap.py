@@ -161,7 +161,7 @@ def _weighted(price: Column, rn: Column):
 
 def month_room_total(cells: DataFrame, markets: DataFrame) -> DataFrame:
     """``markets``: one column ``market`` of the listed markets (compared exactly)."""
-    rows = cells.filter(~F.col("is_market_total")).join(F.broadcast(markets.distinct()), "market", "left_semi")
+    rows = cells.filter(~F.col("is_market_total")).join(checked_broadcast(markets.distinct()), "market", "left_semi")
     num, den = _weighted(F.col("price"), F.col("rn"))
     return rows.groupBy("month_key", "room_type").agg(
         F.sum("rn").cast("bigint").alias("rn"), safe_div(num, den.cast("double")).alias("price")
