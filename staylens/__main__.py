@@ -1,4 +1,5 @@
-"""Command-line runner: ``spark-submit --py-files staylens.zip -m staylens <job> <data_dir> ...``.
+"""Command-line runner: ``python -m staylens <job> <data_dir> ...`` or, on a cluster,
+``spark-submit --py-files staylens.zip staylens/__main__.py <job> <data_dir> ...``.
 
 Runs one job of ``staylens.jobs``, ``staylens.loads``, ``staylens.refresh`` or the streaming
 modules against a folder of tables and either shows the result or publishes it to a table
