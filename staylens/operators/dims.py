@@ -14,5 +14,6 @@ DIMENSION_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checked_broadcast(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``dim`` only when it has at most ``max_rows`` rows."""
     n = dim.limit(max_rows + 1).count()
     return F.broadcast(dim) if n <= max_rows else dim

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass, field
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 
 DEFAULT_AS_OF = date(2026, 6, 15)
 
 
 def last_day_of_month(year: int, month: int) -> int:
+    """Number of days of a calendar month."""
     return calendar.monthrange(year, month)[1]
 
 
@@ -72,11 +73,9 @@ class ReportParams:
         """Stay years Y0 .. Y{n-1}, newest first."""
         return [self.year(k) for k in range(self.n_years)]
 
-    def window_start(self, days: int) -> date:
-        return self.as_of - timedelta(days=days)
-
 
 def as_params(as_of: date | str | None = None, **kwargs) -> ReportParams:
+    """Report parameters from an as-of date (date, ISO text or None for the default)."""
     if as_of is None:
         return ReportParams(**kwargs)
     if isinstance(as_of, str):

@@ -39,6 +39,7 @@ def month_columns(p: ReportParams) -> list[tuple[int, int, str]]:
 
 
 def alos_adb_wide(long: DataFrame, p: ReportParams) -> DataFrame:
+    """One row per market, an (alos, adb) column pair per month of Y1 and Y0."""
     cols = month_columns(p)
     keyed = long.withColumn("ym", F.col("stay_year") * 100 + F.col("stay_month"))
     wide = keyed.groupBy("market").pivot("ym", [y * 100 + m for y, m, _ in cols]).agg(
@@ -61,6 +62,7 @@ def wide_to_long(wide: DataFrame, p: ReportParams) -> DataFrame:
 
 
 def alos_adb_yoy(long: DataFrame, p: ReportParams) -> DataFrame:
+    """Per (market, month) present in either year: both years side by side and their % change."""
     y0, y1 = F.col("stay_year") == F.lit(p.year(0)), F.col("stay_year") == F.lit(p.year(1))
     agg = long.filter(y0 | y1).groupBy("market", "stay_month").agg(
         F.max(F.when(y0, F.col("alos"))).alias("alos_y0"),
@@ -81,6 +83,7 @@ def alos_adb_yoy(long: DataFrame, p: ReportParams) -> DataFrame:
 
 
 def alos_intensity(yoy: DataFrame, low: float = 3.0, span: float = 9.0) -> DataFrame:
+    """Colour scale (alos - low) / span clamped to [0, 1], from this year or else last year."""
     alos = F.coalesce(F.col("alos_y0"), F.col("alos_y1"))
     return yoy.select(
         "market", "stay_month", alos.alias("alos"), clamp01((alos - F.lit(low)) / F.lit(span)).alias("intensity")

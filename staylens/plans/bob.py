@@ -20,6 +20,7 @@ from staylens.params import ReportParams
 
 
 def report_month_label(month_num: Column) -> Column:
+    """Full English month name, 'GRAND TOTAL' for month 99."""
     names = F.array(*[F.lit(n) for n in MONTH_NAMES])
     return F.when(month_num == GRAND_TOTAL_MONTH, F.lit("GRAND TOTAL")).otherwise(F.element_at(names, month_num))
 

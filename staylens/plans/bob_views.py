@@ -34,6 +34,7 @@ def named_markets(bob: DataFrame) -> DataFrame:
 
 
 def bob_year_totals(bob: DataFrame, p: ReportParams) -> DataFrame:
+    """Dense five years: summed revenue, guests, nights; revenue per guest (0 when no guests)."""
     agg = bob.groupBy("stay_year").agg(
         F.sum(F.coalesce(F.col("bob_revenue"), F.lit(0.0))).alias("revenue"),
         F.sum("bob_pax").alias("guests"),
@@ -53,6 +54,7 @@ def bob_year_totals(bob: DataFrame, p: ReportParams) -> DataFrame:
 
 
 def bob_kpi_yoy(totals: DataFrame) -> DataFrame:
+    """Per (year, metric): value and % change against the previous year (NULL when none or 0)."""
     long = totals.select(
         "stay_year",
         F.inline(
@@ -68,6 +70,7 @@ def bob_kpi_yoy(totals: DataFrame) -> DataFrame:
 
 
 def bob_monthly_series(bob: DataFrame, p: ReportParams, markets: list[str] | None = None) -> DataFrame:
+    """Dense (year, month) series over the chosen markets (NULL and empty markets never count)."""
     rows = named_markets(bob)
     if markets is not None:
         rows = rows.filter(F.col("market").isin(list(markets)))
@@ -123,6 +126,7 @@ def bob_market_breakdown(bob: DataFrame, p: ReportParams, month: int = 7) -> Dat
 
 
 def bob_yoy_by_market(bob: DataFrame, p: ReportParams) -> DataFrame:
+    """Per (market, year, metric): % change against the previous year, 0 when the previous is 0."""
     per_year = named_markets(bob).groupBy("market", "stay_year").agg(
         F.sum(F.coalesce(F.col("bob_revenue"), F.lit(0.0))).alias("revenue"),
         F.sum("bob_rn").alias("rn"),
@@ -150,6 +154,7 @@ def bob_yoy_by_market(bob: DataFrame, p: ReportParams) -> DataFrame:
 
 
 def market_mix_share(bob: DataFrame) -> DataFrame:
+    """Each market's share of its month's nights and revenue."""
     w = Window.partitionBy("stay_year", "stay_month")
     return bob.select(
         "stay_year",

@@ -106,11 +106,13 @@ def otb_history(otb: DataFrame, p: ReportParams, days: int = 365) -> DataFrame:
 
 
 def daily_pickup_rows(p: ReportParams, days: int = 30):
+    """Raw predicate: sold in the last ``days`` days up to the as-of date."""
     first = p.as_of - timedelta(days=days - 1)
     return (F.col("sale_time") >= F.lit(utc_midnight(first))) & sold_on_or_before(p.as_of)
 
 
 def daily_pickup(otb: DataFrame) -> DataFrame:
+    """Per (sale date, stay month): nights, distinct reservations and revenue."""
     return otb.groupBy("sale_date", "stay_year", "stay_month").agg(
         F.count(F.lit(1)).alias("rn"),
         F.count_distinct("reservation_id").alias("reservations"),

@@ -33,6 +33,7 @@ def focus_markets(top: DataFrame) -> DataFrame:
 
 
 def today_rn_by_month_market(otb_today: DataFrame, top: DataFrame) -> DataFrame:
+    """Nights sold on the as-of day per (month, ranked market), with the market total."""
     rows = otb_today.join(focus_markets(top), "market")
     return rows.groupBy("stay_month", "market").agg(
         F.count(F.lit(1)).alias("rn"), F.first("market_total").alias("market_total")
@@ -40,6 +41,7 @@ def today_rn_by_month_market(otb_today: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def daily_market_rn(otb_y0: DataFrame, top: DataFrame) -> DataFrame:
+    """Current-year nights per (stay date, ranked market), with the market total."""
     rows = otb_y0.join(focus_markets(top), "market")
     return rows.groupBy("stay_date", "market").agg(
         F.count(F.lit(1)).alias("rn_count"), F.first("market_total").alias("market_total")
@@ -47,6 +49,7 @@ def daily_market_rn(otb_y0: DataFrame, top: DataFrame) -> DataFrame:
 
 
 def month_day(c: str = "stay_date"):
+    """'MM-DD' of a date column."""
     return F.date_format(F.col(c), "MM-dd")
 
 

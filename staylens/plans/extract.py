@@ -23,6 +23,7 @@ LEAD_BANDS = [("0-7", 0), ("8-30", 8), ("31-60", 31), ("61-90", 61), ("91-180",
 
 
 def lead_band(lead: Column) -> Column:
+    """Lead-time band label of a lead in days ('negative' below zero)."""
     band = F.when(lead < 0, F.lit("negative"))
     for label, low in reversed(LEAD_BANDS):
         band = band.when(lead >= low, F.lit(label))

@@ -74,10 +74,12 @@ def heatmap_groups(otb: DataFrame, room_types: DataFrame) -> DataFrame:
 
 
 def cell_filter(price: Column, rn: Column) -> Column:
+    """A cell is shown when its price is known and nights or price are positive."""
     return price.isNotNull() & ((rn > 0) | (price > 0))
 
 
 def rn_heatmap_cells(groups: DataFrame) -> DataFrame:
+    """Market and all-markets cells that pass the cell filter."""
     cells = groups.filter(~F.col("is_month_total") & cell_filter(F.col("price"), F.col("rn")))
     return cells.select(*CELL_KEY, "rn", "price")
 
@@ -89,6 +91,7 @@ def room_type_ids(room_types: DataFrame) -> list[str]:
 
 
 def rn_heatmap_wide(groups: DataFrame, ids: list[str]) -> DataFrame:
+    """Pivot of the grouping levels: an (rn, price) column pair per listed room type and all rooms."""
     keys = ["month_key", "market", "is_market_total", "is_month_total"]
     values = ids + [ALL_ROOMS]
     wide = groups.groupBy(*keys).pivot("room_type", values).agg(F.first("rn").alias("rn"), F.first("price").alias("price"))
@@ -100,6 +103,7 @@ def rn_heatmap_wide(groups: DataFrame, ids: list[str]) -> DataFrame:
 
 
 def unpivot_heatmap_wide(wide: DataFrame, ids: list[str]) -> DataFrame:
+    """Long cells back from the pivot, filtered like the cell report."""
     rows = wide.filter(~F.col("is_month_total"))
     entries = [
         F.struct(F.lit(v.upper()).alias("room_type"), F.col(f"rn_{v.lower()}").alias("rn"), F.col(f"price_{v.lower()}").alias("price"))
@@ -125,10 +129,12 @@ def cell_capacity(room_types: DataFrame) -> DataFrame:
 
 
 def month_start(month_key: str = "month_key") -> Column:
+    """First day of the month of a 'YYYY-MM' key."""
     return F.to_date(F.concat(F.col(month_key), F.lit("-01")))
 
 
 def occupancy_by_cell(cells: DataFrame, room_types: DataFrame) -> DataFrame:
+    """Occupancy % of each cell against rooms of the type (all rooms for ALL) times days."""
     cap = checked_broadcast(cell_capacity(room_types))
     joined = cells.join(cap, cells["room_type"] == cap["room_type_id"], "left")
     days = days_in_month(month_start())
@@ -138,10 +144,12 @@ def occupancy_by_cell(cells: DataFrame, room_types: DataFrame) -> DataFrame:
 
 
 def estimated_revenue(cells: DataFrame) -> DataFrame:
+    """Nights times the cell price, per cell."""
     return cells.select(*CELL_KEY, (F.col("rn") * F.col("price")).alias("est_revenue"))
 
 
 def heat_intensity(cells: DataFrame) -> DataFrame:
+    """Nights relative to the busiest listed room type of the same month and market."""
     rows = cells.filter(~F.col("is_market_total") & (F.col("room_type") != ALL_ROOMS))
     max_rn = F.max("rn").over(Window.partitionBy("month_key", "market"))
     return rows.select(
@@ -169,6 +177,7 @@ def month_room_total(cells: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def market_room_period_total(cells: DataFrame) -> DataFrame:
+    """Per (market, room type) over all months: nights and night-weighted price, rounded."""
     rows = cells.filter(~F.col("is_market_total"))
     num, den = _weighted(F.col("price"), F.col("rn"))
     agg = rows.groupBy("market", "room_type").agg(
@@ -220,6 +229,7 @@ def ordered_markets(cells: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def listed_markets(spark, markets: list[str]) -> DataFrame:
+    """A market list as (market, position) rows."""
     return spark.createDataFrame([(m, i) for i, m in enumerate(markets)], "market string, position int")
 
 

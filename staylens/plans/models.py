@@ -58,6 +58,7 @@ def booking_curve(otb: DataFrame, first: date, last: date, leads: list[int] = LE
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
+    """Add day of week and month as model features."""
     return df.withColumn("day_of_week", F.dayofweek("stay_date").cast("double")).withColumn(
         "stay_month", F.month("stay_date").cast("double")
     )
@@ -76,6 +77,7 @@ def books_at(otb: DataFrame, as_of: date, first: date, last: date) -> DataFrame:
 
 
 def train_curve_model(curve: DataFrame, seed: int = 7) -> PipelineModel:
+    """Fit the final-room-night model on booking-curve examples."""
     assembler = VectorAssembler(inputCols=CURVE_FEATURES, outputCol="features")
     # A forest grows all its trees in the same passes over the data (one per depth level), so
     # it trains in far fewer Spark jobs than boosting, at similar held-out error here.
@@ -164,6 +166,7 @@ def with_agent_key(res: DataFrame, top: int = TOP_AGENTS) -> DataFrame:
 
 
 def cancellation_pipeline() -> Pipeline:
+    """Indexers, one-hot encoding, assembler and logistic regression."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")

@@ -27,6 +27,7 @@ def pace_rows(p: ReportParams) -> Column:
 
 
 def booking_pace(otb: DataFrame, p: ReportParams) -> DataFrame:
+    """``otb``: rows of ``pace_rows``.  Dense 12 months, conditional counts per window."""
     t0, t1 = p.as_of, p.cutoff(1)
     sd, sy = F.col("sale_date"), F.col("stay_year")
 
@@ -73,6 +74,7 @@ def market_pickup(otb: DataFrame, p: ReportParams, short: int = 7, long: int = 3
 
 
 def annual_revenue(otb_y0: DataFrame) -> DataFrame:
+    """One row: current-year revenue on the books, rounded (0 when none)."""
     return otb_y0.agg(F.coalesce(round_half_away(F.sum("revenue")), F.lit(0.0)).alias("total_revenue_y0"))
 
 

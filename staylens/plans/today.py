@@ -37,6 +37,7 @@ def today_metrics(otb: DataFrame) -> DataFrame:
 
 
 def today_agent_rn(otb: DataFrame) -> DataFrame:
+    """Per agent as stored (NULL = direct): nights and rounded revenue."""
     return otb.groupBy("agent").agg(
         F.count(F.lit(1)).alias("rn_count"),
         round_half_away(F.sum("revenue")).alias("revenue"),
@@ -44,6 +45,7 @@ def today_agent_rn(otb: DataFrame) -> DataFrame:
 
 
 def today_rn_by_month(otb: DataFrame) -> DataFrame:
+    """Per stay month: nights, rounded revenue and revenue per guest-night."""
     return otb.groupBy("stay_month").agg(
         F.count(F.lit(1)).alias("total_rn"),
         round_half_away(F.sum("revenue")).alias("total_revenue"),

@@ -47,6 +47,7 @@ STATUS_SCHEMA = "report string, rows bigint, status string"
 
 
 def build_fact_once(spark: SparkSession, data_dir: str, store: TableStore, as_of=None) -> DataFrame:
+    """Build the enriched fact once, store it (stay-year folders, clustered by stay date) and return the stored table."""
     p = as_params(as_of)
     t = HotelTables(spark, data_dir)
     fact = otb_fact(t.room_nights, t.exchange_rates, p, keep_sale_time=True)

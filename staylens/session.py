@@ -16,6 +16,7 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "staylens", conf: dict | None = None) -> SparkSession:
+    """A session with the settings the jobs are written for (UTC, AQE, skew joins, no UI)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

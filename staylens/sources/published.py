@@ -17,10 +17,12 @@ from staylens.sinks.publish import TableStore
 
 
 def heatmap_cells(store: TableStore) -> DataFrame:
+    """The published forward heat-map cells."""
     return store.read("rn_heatmap_cells")
 
 
 def bob_grain(store: TableStore) -> DataFrame:
+    """The published (month, market, year) grain."""
     return store.read("bob_by_month_market_year")
 
 
