@@ -47,14 +47,19 @@ OTB_COLUMNS = [
 ]
 
 
-def distinct_nights(room_nights: DataFrame, where: Column | None = None, active_only: bool = True) -> DataFrame:
-    """Extract rows, filtered, with repeated (reservation_id, stay_date) copies kept once."""
+def distinct_nights(
+    room_nights: DataFrame, where: Column | None = None, active_only: bool = True, already_distinct: bool = False
+) -> DataFrame:
+    """Extract rows, filtered, with repeated (reservation_id, stay_date) copies kept once.
+
+    ``already_distinct`` marks an input that holds each night once (an ingested extract); it is
+    then only filtered, without the copy-removing shuffle."""
     df = room_nights
     if active_only:
         df = df.filter(F.col("status") == F.lit(1))
     if where is not None:
         df = df.filter(where)
-    return df.dropDuplicates(NIGHT_KEY)
+    return df if already_distinct else df.dropDuplicates(NIGHT_KEY)
 
 
 def on_books(p: ReportParams, ks) -> Column:
@@ -112,11 +117,12 @@ def otb_fact(
     active_only: bool = True,
     keep_sale_time: bool = False,
     rates: tuple[DataFrame, int] | None = None,
+    already_distinct: bool = False,
 ) -> DataFrame:
     """The enriched fact; ``where`` is a predicate on raw extract columns.  ``rates`` is an
     already checked (dimension, row count) pair; without it the rates are checked here."""
     rates, rate_rows = rates or rate_dimension(exchange_rates, p.currency_id)
-    nights = distinct_nights(room_nights, where, active_only)
+    nights = distinct_nights(room_nights, where, active_only, already_distinct)
     return enrich(nights, rates, rate_rows, p, keep_sale_time)
 
 

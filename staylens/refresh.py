@@ -20,7 +20,7 @@ from staylens.operators.otb import otb_fact, rows_without_rate
 from staylens.params import as_params
 from staylens.plans import alos
 from staylens.sinks.publish import TableStore, default_store
-from staylens.sources.tables import HotelTables
+from staylens.sources.tables import ROOM_NIGHT_COLUMNS, HotelTables
 
 # (report, job, keep the previous table when the new result is empty)
 REPORTS = [
@@ -46,11 +46,16 @@ REPORTS = [
 STATUS_SCHEMA = "report string, rows bigint, status string"
 
 
-def build_fact_once(spark: SparkSession, data_dir: str, store: TableStore, as_of=None) -> DataFrame:
-    """Build the enriched fact once, store it (stay-year folders, clustered by stay date) and return the stored table."""
+def build_fact_once(
+    spark: SparkSession, data_dir: str, store: TableStore, as_of=None, nights: DataFrame | None = None
+) -> DataFrame:
+    """Build the enriched fact once, store it (stay-year folders, clustered by stay date) and
+    return the stored table.  ``nights`` is an ingested extract holding each night once (see
+    ``loads.ingest_room_nights``); without it the raw extract is read and de-duplicated."""
     p = as_params(as_of)
     t = HotelTables(spark, data_dir)
-    fact = otb_fact(t.room_nights, t.exchange_rates, p, keep_sale_time=True)
+    source = t.room_nights if nights is None else nights.select(*ROOM_NIGHT_COLUMNS)
+    fact = otb_fact(source, t.exchange_rates, p, keep_sale_time=True, already_distinct=nights is not None)
     # files per stay year, rows ordered by stay date inside them: the reports' pushed
     # stay-date and sale-time bounds then skip whole row groups.  Range partitioning on
     # (stay date, reservation) balances tasks by sampled row counts and splits even one hot date.
@@ -75,7 +80,12 @@ def _run_report(spark, data_dir, as_of, facts, store, name, job, skip_if_empty):
 
 
 def refresh_all_reports(
-    spark: SparkSession, data_dir: str, as_of=None, store: TableStore | None = None, parallelism: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    as_of=None,
+    store: TableStore | None = None,
+    parallelism: int = 4,
+    nights: DataFrame | None = None,
 ) -> DataFrame:
     """Build the fact once, then compute and publish every report.
 
@@ -84,7 +94,7 @@ def refresh_all_reports(
     session side by side); each report's failure is caught and recorded on its own.
     """
     store = store or default_store(spark)
-    facts = build_fact_once(spark, data_dir, store, as_of)
+    facts = build_fact_once(spark, data_dir, store, as_of, nights)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         futures = [
             pool.submit(_run_report, spark, data_dir, as_of, facts, store, name, job, skip)
