@@ -12,11 +12,14 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # stream state (exact de-duplication keeps every night key) lives in RocksDB, off the heap
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 def build_session(master: str | None = None, app_name: str = "staylens", conf: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs are written for (UTC, AQE, skew joins, no UI)."""
+    """A session with the settings the jobs are written for (UTC, AQE, skew joins, RocksDB
+    stream state, no UI).  Settings given in ``conf`` take precedence."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
