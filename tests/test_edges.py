@@ -39,3 +39,20 @@ def test_dense_reports_stay_dense(spark, d):
     assert len(calendar) == 365 and (calendar["rn_y0"] == 0).all()
     period = jobs.period_occupancy(spark, d, EMPTY_AS_OF).first()
     assert period["total_rn"] == 0 and period["nights_open"] == 0 and period["occupancy_pct"] is None
+
+
+MODEL_JOBS = {"cancellation_risk_model", "cancellation_model_check", "final_rn_forecast_model", "forecast_backtest"}
+
+
+@pytest.mark.parametrize("as_of", [date(2028, 2, 29), date(2026, 1, 1)])
+def test_every_job_runs_on_calendar_edges(spark, d, as_of):
+    import inspect
+
+    names = [
+        n for n, f in vars(jobs).items()
+        if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == "staylens.jobs"
+        and "as_of" in inspect.signature(f).parameters and n != "fact" and n not in MODEL_JOBS
+    ]
+    assert len(names) > 50
+    for name in names:
+        getattr(jobs, name)(spark, d, as_of).write.format("noop").mode("overwrite").save()
