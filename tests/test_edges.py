@@ -1,5 +1,6 @@
 """Reports on an as-of date with nothing sold that day and no stays in the current year."""
 
+import inspect
 import os
 from datetime import date
 
@@ -46,8 +47,6 @@ MODEL_JOBS = {"cancellation_risk_model", "cancellation_model_check", "final_rn_f
 
 @pytest.mark.parametrize("as_of", [date(2028, 2, 29), date(2026, 1, 1)])
 def test_every_job_runs_on_calendar_edges(spark, d, as_of):
-    import inspect
-
     names = [
         n for n, f in vars(jobs).items()
         if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == "staylens.jobs"
