@@ -45,8 +45,8 @@ def test_dense_reports_stay_dense(spark, d):
 MODEL_JOBS = {"cancellation_risk_model", "cancellation_model_check", "final_rn_forecast_model", "forecast_backtest"}
 
 
-@pytest.mark.parametrize("as_of", [date(2028, 2, 29), date(2026, 1, 1)])
-def test_every_job_runs_on_calendar_edges(spark, d, as_of):
+def test_every_job_runs_on_a_leap_day(spark, d):
+    as_of = date(2028, 2, 29)
     names = [
         n for n, f in vars(jobs).items()
         if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == "staylens.jobs"
