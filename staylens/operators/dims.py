@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 DIMENSION_BROADCAST_MAX_ROWS = 1_000_000
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = DIMENSION_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``dim`` only when it has at most ``max_rows`` rows."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+def checked_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Broadcast ``dim`` only when it has at most ``max_rows`` rows (default
+    ``DIMENSION_BROADCAST_MAX_ROWS``); otherwise leave the join to a shuffled strategy."""
+    limit = DIMENSION_BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    n = dim.limit(limit + 1).count()
+    return F.broadcast(dim) if n <= limit else dim
