@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.llm import mixing, quality, secrets, token_files
+from staylens.llm import mixing, quality, secrets, simhash, token_files
 from staylens.llm.storage import Workspace
 
 
@@ -35,3 +35,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of secrets in every document."""
     return secrets.secret_report(secrets.find_secrets(_table(spark, data_dir, "documents")))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(_table(spark, data_dir, "documents"))
