@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.llm import mixing, quality, secrets, simhash, token_files
+from staylens.llm import embeddings, licenses, mixing, quality, secrets, simhash, token_files, toxicity
 from staylens.llm.storage import Workspace
 
 
@@ -40,3 +40,18 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity.toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embeddings.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences recognised in every document."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents")).select("doc_id", *licenses.RESULTS)
