@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staylens.llm import embeddings, licenses, mixing, quality, secrets, simhash, token_files, toxicity
+from staylens.llm import embeddings, licenses, mixing, packing, quality, repeats, secrets, simhash, token_files, toxicity
 from staylens.llm.storage import Workspace
 
 
@@ -55,3 +56,14 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences recognised in every document."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents")).select("doc_id", *licenses.RESULTS)
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the long strings that occur more than once."""
+    left = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of up to 1024 tokens."""
+    return packing.pack(_table(spark, data_dir, "documents"))
