@@ -22,7 +22,7 @@ SHORTEST_VALUE = 12
 #: Tokens that the character models score: long, with a letter and a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Documents whose words and ids give the labelled samples; a bound on the training data.
+#: About how many documents' words and ids give the labelled samples, chosen by the hash of the id.
 SAMPLE_DOCUMENTS = 3000
 #: Mean log-likelihood ratio per character from which a token counts as random.
 LEAST_RATIO = 0.5
@@ -54,8 +54,9 @@ def _matches(text: Column, pattern: str, rank: int, kind: str) -> Column:
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
     """Random strings (keys made by hashing ids) and the ordinary words of as many documents."""
-    chosen = docs.select(F.xxhash64("doc_id").alias("h"), F.slice(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("[A-Za-z_]{6,}"), F.lit(0)), 1, 40).alias("words"))
-    chosen = chosen.orderBy("h", "words").limit(SAMPLE_DOCUMENTS)
+    cut = int(min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1)) * (1 << 20))
+    words = F.slice(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("[A-Za-z_]{6,}"), F.lit(0)), 1, 40)
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= cut).select(F.xxhash64("doc_id").alias("h"), words.alias("words"))
     digest = F.sha2(F.col("h").cast("string"), 256)
     random = F.array(F.base64(F.unhex(digest)), digest)
     return chosen.select(F.explode(random).alias("value"), F.lit(True).alias("random")).union(chosen.select(F.explode("words"), F.lit(False)))
