@@ -33,8 +33,8 @@ def fit_margins(seed: np.ndarray, rows: np.ndarray, cols: np.ndarray, tol: float
         x *= np.divide(cols, c, out=np.ones_like(cols), where=c > 0)[None, :]
         err = np.max(np.abs(x.sum(axis=1) - rows) / np.maximum(np.abs(rows), 1e-300))
         if err < tol:
-            break
-    return x
+            return x
+    raise ArithmeticError(f"budget phasing has not converged after {max_iter} rounds (error {err:.1e})")
 
 
 def phase_group(pdf: pd.DataFrame) -> pd.DataFrame:

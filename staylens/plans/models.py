@@ -19,7 +19,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark import StorageLevel
@@ -89,7 +89,9 @@ def final_rn_forecast(otb: DataFrame, p: ReportParams, train_years: list[int] |
     """``otb``: active nights of the training years and of Y0 (no sale cut)."""
     years = train_years or [p.year(k) for k in range(1, p.n_years)]
     curve = booking_curve(otb, date(min(years), 1, 1), date(max(years), 12, 31))
-    model = train_curve_model(curve.persist(StorageLevel.MEMORY_AND_DISK))
+    curve = curve.persist(StorageLevel.MEMORY_AND_DISK)
+    model = train_curve_model(curve)
+    curve.unpersist()
     future = books_at(otb, p.as_of, p.as_of, date(p.year(0), 12, 31))
     scored = model.transform(with_calendar(future))
     return scored.select(
@@ -105,7 +107,9 @@ def forecast_holdout_error(otb: DataFrame, p: ReportParams) -> DataFrame:
     Y1's final nights.  Returns the mean absolute error of the model and of the books alone."""
     train = [p.year(k) for k in range(2, p.n_years)]
     curve = booking_curve(otb, date(min(train), 1, 1), date(max(train), 12, 31))
-    model = train_curve_model(curve.persist(StorageLevel.MEMORY_AND_DISK))
+    curve = curve.persist(StorageLevel.MEMORY_AND_DISK)
+    model = train_curve_model(curve)
+    curve.unpersist()
     t1 = p.cutoff(1)
     held = books_at(otb, t1, t1, date(p.year(1), 12, 31))
     scored = model.transform(with_calendar(held))
@@ -118,7 +122,8 @@ def forecast_holdout_error(otb: DataFrame, p: ReportParams) -> DataFrame:
 
 # ---------------------------------------------------------------- cancellation risk
 
-TOP_AGENTS = 50
+#: Cells that markets, agents and room types are hashed to; far more than their number.
+HASHED_FEATURES = 1 << 16
 CATEGORICAL = ["market_key", "agent_key", "room_key"]
 NUMERIC = ["lead_days", "los", "adults", "children"]
 
@@ -145,6 +150,7 @@ def reservations(nights: DataFrame) -> DataFrame:
         "sale_date",
         "active",
         F.upper(F.coalesce(F.nullif(F.trim("market"), F.lit("")), F.lit("UNKNOWN"))).alias("market_key"),
+        F.coalesce("agent", F.lit("DIRECT")).alias("agent_key"),
         F.upper(F.trim("room_type")).alias("room_key"),
         F.datediff("arrival_date", "sale_date").cast("double").alias("lead_days"),
         F.datediff("departure_date", "arrival_date").cast("double").alias("los"),
@@ -153,25 +159,12 @@ def reservations(nights: DataFrame) -> DataFrame:
     )
 
 
-def with_agent_key(res: DataFrame, top: int = TOP_AGENTS) -> DataFrame:
-    """Agent as a category: the ``top`` largest agents by name, 'DIRECT', else 'OTHER'.
-
-    The agent list is a distributed top-k of at most ``top`` rows, broadcast into the join."""
-    largest = res.filter(F.col("agent").isNotNull()).groupBy("agent").count().orderBy(F.desc("count"), "agent").limit(top)
-    keyed = res.join(F.broadcast(largest.select("agent", F.col("agent").alias("_top"))), "agent", "left")
-    return keyed.withColumn(
-        "agent_key",
-        F.when(F.col("agent").isNull(), F.lit("DIRECT")).when(F.col("_top").isNotNull(), F.col("agent")).otherwise(F.lit("OTHER")),
-    ).drop("_top")
-
-
 def cancellation_pipeline() -> Pipeline:
-    """Indexers, one-hot encoding, assembler and logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_oh" for c in CATEGORICAL], outputCol="features")
+    """Logistic regression on stay features and every market, agent and room type (hashed, so no
+    list of their names is needed)."""
+    hasher = FeatureHasher(inputCols=[*NUMERIC, *CATEGORICAL], outputCol="features", numFeatures=HASHED_FEATURES)
     lr = LogisticRegression(featuresCol="features", labelCol="cancelled", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[hasher, lr])
 
 
 def cancellation_training_set(res: DataFrame, p: ReportParams) -> DataFrame:
@@ -183,9 +176,9 @@ def cancellation_training_set(res: DataFrame, p: ReportParams) -> DataFrame:
 def cancellation_risk(nights: DataFrame, p: ReportParams) -> DataFrame:
     """Probability of cancellation for reservations active on the books with arrival ahead.
 
-    The reservation table (one row per reservation) is cached for the fit, whose indexers and
-    optimiser pass over it several times; otherwise each pass would re-shuffle the nights."""
-    res = with_agent_key(reservations(nights)).persist(StorageLevel.MEMORY_AND_DISK)
+    The reservation table (one row per reservation) is cached for the fit, whose
+    optimiser passes over it several times; otherwise each pass would re-shuffle the nights."""
+    res = reservations(nights).persist(StorageLevel.MEMORY_AND_DISK)
     model = cancellation_pipeline().fit(cancellation_training_set(res, p))
     ahead = res.filter(
         (F.col("active") == 1) & (F.col("arrival_date") >= F.lit(p.as_of)) & (F.col("sale_date") <= F.lit(p.as_of))
@@ -204,11 +197,12 @@ def cancellation_risk(nights: DataFrame, p: ReportParams) -> DataFrame:
 
 def cancellation_holdout(nights: DataFrame, p: ReportParams, seed: int = 42) -> DataFrame:
     """Held-out check on known outcomes: area under ROC on a 20% split, and base rate."""
-    known = cancellation_training_set(with_agent_key(reservations(nights)), p).persist(StorageLevel.MEMORY_AND_DISK)
+    known = cancellation_training_set(reservations(nights), p).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = known.randomSplit([0.8, 0.2], seed=seed)
     scored = cancellation_pipeline().fit(train).transform(test)
     auc = BinaryClassificationEvaluator(labelCol="cancelled", rawPredictionCol="rawPrediction").evaluate(scored)
     rates = scored.agg(F.avg("cancelled").alias("base_rate"), F.avg(vector_to_array("probability")[1]).alias("mean_probability")).first()
+    known.unpersist()
     spark = nights.sparkSession
     return spark.createDataFrame(
         [(float(auc), float(rates["base_rate"]), float(rates["mean_probability"]))],

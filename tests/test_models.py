@@ -1,11 +1,15 @@
 import os
+from datetime import date, timedelta
 
+import numpy as np
 import pandas as pd
+import pytest
+from frames import night, nights_df, ts
 
 from staylens import jobs
 from staylens.functions.columns import stay_in_years
 from staylens.params import ReportParams
-from staylens.plans import models
+from staylens.plans import budget, models
 
 
 def test_budget_phasing_meets_both_margins(spark, data_root):
@@ -43,3 +47,22 @@ def test_cancellation_model_is_calibrated(spark, data_root):
     assert len(scored) > 0
     assert scored["cancel_probability"].between(0, 1).all()
     assert not pd.isna(scored["cancel_probability"]).any()
+
+
+def test_cancellation_model_learns_a_small_agent(spark):
+    """Made-up reservations: 60 agents of equal size, one smaller agent whose guests always cancel."""
+    rows = []
+    for i in range(600):
+        agent, status = ("Small", 0) if i % 30 == 0 else (f"Agent {i % 60:02d}", 0 if i % 7 == 0 else 1)
+        stay = date(2026, 1, 1) + timedelta(days=i % 90)
+        rows.append(night(i, stay, ts(2025, 12, 1), agent=agent, status=status))
+    for i, agent in enumerate(("Small", "Agent 01")):
+        rows.append(night(1000 + i, date(2026, 8, 1), ts(2026, 6, 1), agent=agent))
+    risk = {r.agent: r.cancel_probability for r in models.cancellation_risk(nights_df(spark, rows), ReportParams()).collect()}
+    assert risk["Small"] > 0.7 > 0.4 > risk["Agent 01"]
+
+
+def test_unfinished_budget_fit_is_an_error():
+    seed = np.array([[1.0, 1e-9], [1.0, 1.0]])
+    with pytest.raises(ArithmeticError):
+        budget.fit_margins(seed, np.array([1.0, 1.0]), np.array([0.5, 1.5]), max_iter=2)
