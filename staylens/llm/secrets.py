@@ -24,6 +24,7 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z]
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: About how many documents' words and ids give the labelled samples, chosen by the hash of the id.
 SAMPLE_DOCUMENTS = 3000
+SMOOTHING = 5.0
 #: Mean log-likelihood ratio per character from which a token counts as random.
 LEAST_RATIO = 0.5
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -66,16 +67,19 @@ def character_ratios(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratios (random over ordinary) of each character after each other one.
 
     ``samples`` has value and random.  The table has one cell for each pair of the alphabet,
-    whatever the number of samples, and add-one smoothing.
+    whatever the number of samples.  Rare pairs are smoothed by how often their second character
+    occurs.
     """
     letters = F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("value") - 1)), lambda i: F.substring("value", i, F.lit(2)))
     pairs = samples.select("random", F.explode(letters).alias("pair"))
-    counts = np.ones((2, len(ALPHABET), len(ALPHABET)))
+    counts = np.zeros((2, len(ALPHABET), len(ALPHABET)))
     place = {c: i for i, c in enumerate(ALPHABET)}
     known = pairs.where(F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")).groupBy("random", "pair").count()
     for random, pair, n in known.collect():
         counts[int(random), place[pair[0]], place[pair[1]]] += n
-    likely = np.log(counts / counts.sum(axis=2, keepdims=True))
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    single /= single.sum(axis=2, keepdims=True)
+    likely = np.log((counts + SMOOTHING * single) / (counts.sum(axis=2, keepdims=True) + SMOOTHING))
     return likely[1] - likely[0]
 
 
