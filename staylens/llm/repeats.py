@@ -70,17 +70,24 @@ def string_hashes(data: bytes, size: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def _sliding(least: np.ufunc, values: np.ndarray, span: int, padding: np.uint64) -> np.ndarray:
+    """Minimum or maximum of each ``span`` neighbouring values."""
+    blocks = np.append(values, np.full(-len(values) % span, padding)).reshape(-1, span)
+    ahead = least.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    behind = least.accumulate(blocks, axis=1).ravel()
+    return least(ahead[:len(values) - span + 1], behind[span - 1:len(values)])
+
+
 def anchors(data: bytes, length: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the strings of ``size`` bytes that are the smallest in some window."""
     if len(data) < length:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
     hashes, span = string_hashes(data, size), length - size + 1
-    padded = np.append(hashes, np.full(-len(hashes) % span, ~np.uint64(0))).reshape(-1, span)
-    ahead = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    behind = np.minimum.accumulate(padded, axis=1).ravel()
-    least = np.minimum(ahead[:len(hashes) - span + 1], behind[span - 1:len(hashes)])
-    candidates = np.nonzero(np.isin(hashes, least[np.append(True, least[1:] != least[:-1])]))[0]
-    return candidates, hashes[candidates]
+    least = _sliding(np.minimum, hashes, span, ~np.uint64(0))
+    # every window that holds a place has at most its hash; an anchor has that of one of them
+    edge = np.zeros(span - 1, dtype=np.uint64)
+    places = np.nonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), span, np.uint64(0)) == hashes)[0]
+    return places, hashes[places]
 
 
 def sorted_suffixes(text: bytes, ends: list[int], until: list[int]) -> list[int]:
