@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import stay_in_years
-from staylens.operators.otb import distinct_nights, on_books, otb_fact
+from staylens.operators.otb import distinct_nights, enrich, on_books, otb_fact
 from staylens.params import ReportParams, as_params
-from staylens.plans import alos, bob, bob_views, budget, curves, daily, extract, heatmap, mix, models, monthly, pace, today
+from staylens.plans import alos, bob, bob_views, budget, curves, daily, extract, heatmap, ledger, mix, models, monthly, outlook, pace, today
 from staylens.sources.rates import rate_dimension
 from staylens.sources.tables import HotelTables
 
@@ -490,3 +490,41 @@ def market_pickup(spark: SparkSession, data_dir: str, as_of=None, facts=None) ->
     """Nights and revenue picked up per market in the last 7 and 30 sale days, against last year."""
     p = _params(as_of)
     return pace.market_pickup(fact(spark, data_dir, p, pace.market_pickup_rows(p), facts=facts), p)
+
+
+def channel_pace(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Booking pace per stay month, split by direct bookings and agents."""
+    p = _params(as_of)
+    return pace.channel_pace(fact(spark, data_dir, p, pace.pace_rows(p), facts=facts), p)
+
+
+def budget_outlook(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Revenue each market will probably reach this year, against its budget."""
+    p = _params(as_of)
+    rows = fact(spark, data_dir, p, stay_in_years([p.year(1), p.year(0)]) & F.col("market").isNotNull(), facts=facts)
+    return outlook.budget_outlook(rows, HotelTables(spark, data_dir).market_budget, p)
+
+
+def sellable_occupancy(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Occupancy per day and room type of the rooms that are not closed, with oversold rooms."""
+    p, t = _params(as_of), HotelTables(spark, data_dir)
+    return outlook.sellable_occupancy(distinct_nights(t.room_nights, on_books(p, [0])), t.room_types, t.room_closures, p)
+
+
+def pickup_forecast_backtest(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Error of the additive pickup forecast on last year, by days ahead, against the books alone."""
+    p = _params(as_of)
+    return outlook.pickup_forecast_backtest(fact(spark, data_dir, p, stay_in_years(p.years[1:]), facts=facts), p)
+
+
+def books_change_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nights and revenue won and lost since the extract by new, changed, cancelled and removed nights."""
+    p, t = _params(), HotelTables(spark, data_dir)
+    return ledger.books_change_by_cause(t.room_nights, t.room_night_changes, t.rates(p.currency_id), p)
+
+
+def net_pickup_by_sale_date(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Nights booked and cancelled per day and stay month, and the books as they stood that evening."""
+    p, t = _params(as_of), HotelTables(spark, data_dir)
+    nights = enrich(distinct_nights(t.room_nights, active_only=False), *t.rates(p.currency_id), p, keep_status=True)
+    return ledger.net_pickup_by_sale_date(nights, t.cancellations, p)

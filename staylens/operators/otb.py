@@ -77,11 +77,14 @@ def on_books(p: ReportParams, ks) -> Column:
     return outer & per_year
 
 
-def enrich(nights: DataFrame, rates: DataFrame, rate_rows: int, p: ReportParams, keep_sale_time: bool = False) -> DataFrame:
+def enrich(
+    nights: DataFrame, rates: DataFrame, rate_rows: int, p: ReportParams, keep_sale_time: bool = False, keep_status: bool = False
+) -> DataFrame:
     """Add sale date, revenue in reporting currency, guests, length of stay and calendar keys.
 
     ``keep_sale_time`` keeps the raw sale instant as a last column, so a stored fact can be
-    filtered with the same raw-column predicates the reports use on the extract.
+    filtered with the same raw-column predicates the reports use on the extract; ``keep_status``
+    keeps the status, for reports on cancelled nights.
     """
     with_keys = nights.withColumn("sale_date", utc_date("sale_time")).withColumn(
         "_rate_date",
@@ -106,6 +109,7 @@ def enrich(nights: DataFrame, rates: DataFrame, rate_rows: int, p: ReportParams,
         F.year("stay_date").alias("stay_year"),
         F.month("stay_date").alias("stay_month"),
         *(["sale_time"] if keep_sale_time else []),
+        *(["status"] if keep_status else []),
     )
 
 

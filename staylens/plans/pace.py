@@ -26,8 +26,12 @@ def pace_rows(p: ReportParams) -> Column:
     return stay_in_years([p.year(1), p.year(0)]) & (y0 | y1)
 
 
-def booking_pace(otb: DataFrame, p: ReportParams) -> DataFrame:
-    """``otb``: rows of ``pace_rows``.  Dense 12 months, conditional counts per window."""
+PACE_COUNTS = ["rn_16_30_y0", "rn_last_15_y0", "rn_16_30_y1", "rn_last_15_y1"]
+CHANNELS = ["direct", "agent"]
+
+
+def _pace_counts(p: ReportParams) -> list[Column]:
+    """Nights picked up in each of the four sale windows."""
     t0, t1 = p.as_of, p.cutoff(1)
     sd, sy = F.col("sale_date"), F.col("stay_year")
 
@@ -35,16 +39,35 @@ def booking_pace(otb: DataFrame, p: ReportParams) -> DataFrame:
         return (sd > F.lit(lo)) & (sd <= F.lit(hi))
 
     y0, y1 = sy == F.lit(p.year(0)), sy == F.lit(p.year(1))
-    agg = otb.groupBy("stay_month").agg(
-        F.count(F.when(y0 & between(t0 - timedelta(days=30), t0 - timedelta(days=15)), 1)).alias("rn_16_30_y0"),
-        F.count(F.when(y0 & (sd > F.lit(t0 - timedelta(days=15))), 1)).alias("rn_last_15_y0"),
-        F.count(F.when(y1 & between(t1 - timedelta(days=30), t1 - timedelta(days=15)), 1)).alias("rn_16_30_y1"),
-        F.count(F.when(y1 & between(t1 - timedelta(days=15), t1), 1)).alias("rn_last_15_y1"),
-    )
+    windows = [
+        y0 & between(t0 - timedelta(days=30), t0 - timedelta(days=15)),
+        y0 & (sd > F.lit(t0 - timedelta(days=15))),
+        y1 & between(t1 - timedelta(days=30), t1 - timedelta(days=15)),
+        y1 & between(t1 - timedelta(days=15), t1),
+    ]
+    return [F.count(F.when(w, 1)).alias(c) for w, c in zip(windows, PACE_COUNTS, strict=True)]
+
+
+def _pace_or_zero() -> list[Column]:
+    return [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in PACE_COUNTS]
+
+
+def booking_pace(otb: DataFrame, p: ReportParams) -> DataFrame:
+    """``otb``: rows of ``pace_rows``.  Dense 12 months, conditional counts per window."""
+    agg = otb.groupBy("stay_month").agg(*_pace_counts(p))
     # at most 12 rows (one per month): a bounded broadcast
     out = months(otb.sparkSession).join(F.broadcast(agg), "stay_month", "left")
-    cols = ["rn_16_30_y0", "rn_last_15_y0", "rn_16_30_y1", "rn_last_15_y1"]
-    return out.select("stay_month", "month_label", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+    return out.select("stay_month", "month_label", *_pace_or_zero())
+
+
+def channel_pace(otb: DataFrame, p: ReportParams) -> DataFrame:
+    """``booking_pace`` split by direct bookings (no agent) and agents; dense 12 months each."""
+    channel = F.when(F.col("agent").isNull(), F.lit("direct")).otherwise(F.lit("agent"))
+    agg = otb.groupBy("stay_month", channel.alias("channel")).agg(*_pace_counts(p))
+    grid = months(otb.sparkSession).withColumn("channel", F.explode(F.array(*[F.lit(c) for c in CHANNELS])))
+    # at most 24 rows: a bounded broadcast
+    out = grid.join(F.broadcast(agg), ["stay_month", "channel"], "left")
+    return out.select("stay_month", "month_label", "channel", *_pace_or_zero())
 
 
 def market_pickup_rows(p: ReportParams, days: int = 30) -> Column:
@@ -136,6 +159,18 @@ FROM m LEFT JOIN a USING (stay_month) LEFT JOIN b USING (stay_month)
        LEFT JOIN c USING (stay_month) LEFT JOIN d USING (stay_month)
 """
 
+CHANNEL_PACE_SQL = OTB_FACT_SQL + """
+, c AS (SELECT *, CASE WHEN agent IS NULL THEN 'direct' ELSE 'agent' END AS channel FROM otb),
+g AS (SELECT CAST(m AS INTEGER) AS stay_month, channel FROM range(1, 13) r(m), (VALUES ('direct'), ('agent')) h(channel))
+SELECT g.stay_month, strftime(make_date(2026, g.stay_month, 1), '%b') AS month_label, g.channel,
+       COUNT(*) FILTER (WHERE stay_year = 2026 AND sale_date > DATE '2026-05-16' AND sale_date <= DATE '2026-05-31') AS rn_16_30_y0,
+       COUNT(*) FILTER (WHERE stay_year = 2026 AND sale_date > DATE '2026-05-31') AS rn_last_15_y0,
+       COUNT(*) FILTER (WHERE stay_year = 2025 AND sale_date > DATE '2025-05-16' AND sale_date <= DATE '2025-05-31') AS rn_16_30_y1,
+       COUNT(*) FILTER (WHERE stay_year = 2025 AND sale_date > DATE '2025-05-31' AND sale_date <= DATE '2025-06-15') AS rn_last_15_y1
+FROM g LEFT JOIN c ON c.stay_month = g.stay_month AND c.channel = g.channel
+GROUP BY ALL
+"""
+
 ANNUAL_REVENUE_SQL = OTB_FACT_SQL + """
 SELECT COALESCE(CAST(ROUND(CAST(SUM(revenue) AS DECIMAL(38,8)), 0) AS DOUBLE), 0) AS total_revenue_y0
 FROM cut WHERE stay_year = 2026

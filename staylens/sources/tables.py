@@ -86,6 +86,25 @@ ALOS_DOCUMENTS_SCHEMA = StructType(
     ]
 )
 
+CANCELLATIONS_SCHEMA = StructType(
+    [
+        StructField("reservation_id", LongType()),
+        StructField("cancelled_at", TimestampType()),
+        StructField("reason", StringType()),
+    ]
+)
+
+ROOM_CLOSURES_SCHEMA = StructType(
+    [
+        StructField("closure_id", LongType()),
+        StructField("room_type", StringType()),
+        StructField("first_date", DateType()),
+        StructField("last_date", DateType()),
+        StructField("rooms", IntegerType()),
+        StructField("reason", StringType()),
+    ]
+)
+
 SCHEMAS = {
     "room_nights": ROOM_NIGHTS_SCHEMA,
     "room_night_changes": ROOM_NIGHT_CHANGES_SCHEMA,
@@ -93,6 +112,8 @@ SCHEMAS = {
     "room_types": ROOM_TYPES_SCHEMA,
     "market_budget": MARKET_BUDGET_SCHEMA,
     "alos_documents": ALOS_DOCUMENTS_SCHEMA,
+    "cancellations": CANCELLATIONS_SCHEMA,
+    "room_closures": ROOM_CLOSURES_SCHEMA,
 }
 
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["room_nights", "room_night_changes", "exchange_rates", "room_types", "market_budget", "alos_documents"]
+TABLES = ["room_nights", "room_night_changes", "exchange_rates", "room_types", "market_budget", "alos_documents", "cancellations", "room_closures"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
