@@ -29,6 +29,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,10 @@ LENGTH = 400
 ANCHOR = 300
 #: Different stretches of one anchor that are sorted together.
 MOST_SORTED = 256
+#: Stretches, of any anchors, from which on a sort starts.
+SORTED_AT_ONCE = 64
+#: Anchors from which on a task hands them over.
+SENT_AT_ONCE = 20_000
 #: Odd base of the rolling hash modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 #: Odd factor that spreads the hash's low bits.
@@ -90,87 +95,70 @@ def anchors(data: bytes, length: int, size: int) -> tuple[np.ndarray, np.ndarray
     return places, hashes[places]
 
 
-def sorted_suffixes(text: bytes, ends: list[int], until: list[int]) -> list[int]:
+def sorted_suffixes(text: bytes, ends: np.ndarray, until: np.ndarray) -> list[int]:
     """Places of ``text`` in the order of the suffixes that start there.
 
     ``text`` is made of parts that end at ``ends``; a suffix ends with its part.  Places of a part
     from its ``until`` on may be missing.
     """
-    direct: list[int] = []
-    larger = bytearray(len(text) + 1)
-    buckets: list[list[int]] = [[] for _ in range(256)]
-    end_of, begin = {}, 0
-    closing: list[int] = []
-    for end, last in zip(ends, until, strict=True):
-        # the first place from ``last`` on that is smaller than its successor starts the induction
-        stop = last
-        while stop < end - 1 and text[stop] >= text[stop + 1]:
-            stop += 1
-        smaller = stop < end - 1
-        if smaller:
-            direct.append(stop)
-            end_of[stop] = end
-        else:
-            closing.append(end)
-            stop = end
-        for p in range(stop - 1, begin - 1, -1):
-            if p + 1 < end and (text[p] < text[p + 1] or (text[p] == text[p + 1] and smaller)):
-                smaller = True
-                direct.append(p)
-                end_of[p] = end
-            else:
-                smaller = False
-                larger[p] = 1
-        begin = end
-    starts = {0, *ends}
-    direct.sort(key=lambda p: text[p:end_of[p]])
+    letters, places, sizes = np.frombuffer(text, dtype=np.uint8), np.arange(len(text)), np.diff(ends, prepend=0)
+    # a suffix compares with its successor as its first letter does with the next different one
+    change = np.sign(np.diff(letters.astype(np.int16), append=0))
+    change[ends - 1] = -1
+    following = np.minimum.accumulate(np.where(change != 0, places, len(text))[::-1])[::-1]
+    smaller = change[following] > 0
+    # the first place from ``until`` on that is smaller than its successor starts the induction
+    stops = np.append(np.minimum.accumulate(np.where(smaller, places, len(text))[::-1])[::-1], len(text))[until]
+    closing = ends[stops >= ends]
+    direct = np.nonzero(smaller & (places <= np.repeat(stops, sizes)))[0]
+    suffixes = [text[p:end] for p, end in zip(direct.tolist(), np.repeat(ends, sizes)[direct].tolist())]
     seeds: list[list[int]] = [[] for _ in range(256)]
-    for p in direct:
-        seeds[text[p]].append(p)
+    for i in sorted(range(len(suffixes)), key=suffixes.__getitem__):
+        seeds[suffixes[i][0]].append(int(direct[i]))
+
+    induces = np.append(False, ~smaller[:-1])
+    induces[ends[:-1]] = False
+    induces = induces.tobytes()
+    buckets: list[list[int]] = [[] for _ in range(256)]
+    for p in (closing - 1).tolist():
+        buckets[text[p]].append(p)
     order: list[int] = []
-    for p in closing:
-        if larger[p - 1]:
-            buckets[text[p - 1]].append(p - 1)
     for bucket, own in zip(buckets, seeds):
         for part in (bucket, own):  # the first one grows while it is scanned
             for p in part:
-                order.append(p)
-                if p not in starts and larger[p - 1]:
+                if induces[p]:
                     buckets[text[p - 1]].append(p - 1)
+            order += part
     return order
 
 
-def repeated_starts(stretches: list[tuple[object, int, bytes]], length: int) -> list[tuple[object, int]]:
-    """Starts of strings of ``length`` bytes that occur at two places or more.
+def repeated_starts(stretches: list[tuple[bytes, int, bytes]], length: int) -> list[tuple[bytes, int, int]]:
+    """Strings of ``length`` bytes that occur at two places or more: text, first and last start of
+    each run of them.
 
     A stretch is (text it is from, its place there, its bytes); stretches may overlap.
     """
+    stretches = [s for s in stretches if len(s[2]) >= length]
+    if not stretches:
+        return []
     text = b"".join(s[2] for s in stretches)
-    ends = np.cumsum([len(s[2]) for s in stretches]).tolist()
-    begins = [0, *ends[:-1]]
-    order = sorted_suffixes(text, ends, [e - length + 1 for e in ends])
-    owner = np.searchsorted(ends, order, side="right").tolist()
-    found: set[tuple[object, int]] = set()
-    before, run = None, []
-    for p, k in zip(order, owner):
-        if p + length > ends[k]:
-            continue
-        string = text[p:p + length]
-        if string != before:
-            if len(set(run)) > 1:
-                found.update(run)
-            before, run = string, []
-        run.append((stretches[k][0], stretches[k][1] + p - begins[k]))
-    if len(set(run)) > 1:
-        found.update(run)
-    return list(found)
-
-
-def _joined(starts: Iterable[int]) -> Iterator[tuple[int, int]]:
-    """First and last of each run of consecutive numbers."""
-    for _, run in groupby(enumerate(sorted(starts)), lambda x: x[1] - x[0]):
-        numbers = [n for _, n in run]
-        yield numbers[0], numbers[-1]
+    ends = np.cumsum([len(s[2]) for s in stretches])
+    order = np.array(sorted_suffixes(text, ends, ends - length + 1))
+    owner = np.searchsorted(ends, order, side="right")
+    whole = order + length <= ends[owner]
+    order, owner = order[whole], owner[whole]
+    numbers = {t: i for i, t in enumerate(dict.fromkeys(s[0] for s in stretches))}
+    origin = np.array([(numbers[t] << 32) + place for t, place, _ in stretches]) - np.append(0, ends[:-1])
+    spots = origin[owner] + order
+    # neighbours with a common prefix of ``length`` bytes have equal hashes of it
+    hashes = string_hashes(text, length)[order]
+    starts = np.nonzero(np.append(True, hashes[1:] != hashes[:-1]))[0]
+    several = np.minimum.reduceat(spots, starts) != np.maximum.reduceat(spots, starts)
+    found = np.unique(spots[np.repeat(several, np.diff(starts, append=len(spots)))])
+    gaps = np.nonzero(np.diff(found) != 1)[0]
+    texts, bounds = list(numbers), (1 << 32) - 1
+    firsts, lasts = found[np.append(0, gaps + 1)[:len(found)]], found[np.append(gaps, len(found) - 1)[:len(found)]]
+    return [(texts[a >> 32], a & bounds, b & bounds) for a, b in zip(firsts.tolist(), lasts.tolist())]
 
 
 def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
@@ -178,42 +166,71 @@ def _batch(rows: list[tuple], names: list[str], types: list[pa.DataType]) -> pa.
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
+def _bunches(rows: Iterable[tuple], least: int) -> Iterator[list[tuple]]:
+    """Rows without their keys, in lists of ``least`` rows or more that hold all rows of their keys."""
+    bunch: list[tuple] = []
+    for _, group in groupby(rows, lambda r: r[0]):
+        bunch += [r[1:] for r in group]
+        if len(bunch) >= least:
+            yield bunch
+            bunch = []
+    if bunch:
+        yield bunch
+
+
 def _text_id() -> Column:
     return F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
 
 
 def _anchored(docs: DataFrame, length: int, size: int) -> DataFrame:
     """One row for each anchor: its hash, the hash of its stretch, its text and place."""
+    names = ["key", "whole", "text_id", "place", "doc_id"]
+
+    def joined(texts: list[tuple]) -> pa.RecordBatch:
+        places, keys, wholes, text_ids, doc_ids = zip(*texts)
+        owner = pa.array(np.repeat(np.arange(len(texts)), [len(p) for p in places]))
+        columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(wholes).view(np.int64)), pa.array(text_ids, pa.binary()).take(owner),
+                   pa.array(np.concatenate(places).astype(np.int32)), pa.array(doc_ids, pa.int64()).take(owner)]
+        return pa.RecordBatch.from_arrays(columns, names)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, waiting = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = (text.as_py() or "").encode("utf-8")
                 places, hashes = anchors(data, length, size)
                 if not len(places):
                     continue
-                around = [data[max(p - length + size, 0):p + length] for p in places.tolist()]
-                whole = np.array([int.from_bytes(hashlib.blake2b(s, digest_size=8).digest(), "little", signed=True) for s in around], dtype=np.int64)
-                n, text_id = len(places), hashlib.md5(data).digest()
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(whole), pa.array([text_id] * n, pa.binary()), pa.array(places.astype(np.int32)), pa.array([doc_id.as_py()] * n, pa.int64())], ["key", "whole", "text_id", "place", "doc_id"])
+                wholes = [xxhash.xxh3_64_intdigest(data[max(p - length + size, 0):p + length]) for p in places.tolist()]
+                texts.append((places, hashes, np.array(wholes, dtype=np.uint64), hashlib.md5(data).digest(), doc_id))
+                waiting += len(places)
+                if waiting >= SENT_AT_ONCE:
+                    yield joined(texts)
+                    texts, waiting = [], 0
+        if texts:
+            yield joined(texts)
+
+    found = docs.select("doc_id", "text").mapInArrow(find, "key long, whole long, text_id binary, place int, doc_id long")
+    return found.withColumn("spot", _spot())
+
 
-    return docs.select("doc_id", "text").mapInArrow(find, "key long, whole long, text_id binary, place int, doc_id long")
+def _spot() -> Column:
+    """A number for a place of a text: numbers are aggregated without sorting."""
+    return F.xxhash64("text_id", "place")
 
 
 def _classes(rows: DataFrame) -> DataFrame:
     """Different stretches of the keys that occur at several places: whether the stretch itself is
     repeated, one of its places, and the number of different stretches of the key."""
-    spot = F.struct("text_id", "place", "doc_id")
-    stretches = rows.groupBy("key", "whole").agg(F.min(spot).alias("spot"), F.max(F.struct("text_id", "place")).alias("other"))
-    repeated = (F.col("spot.text_id") != F.col("other.text_id")) | (F.col("spot.place") != F.col("other.place"))
-    stretches = stretches.select("key", "whole", "spot", repeated.alias("repeated"))
+    stretches = rows.groupBy("key", "whole").agg(F.min("spot").alias("chosen"), F.max("spot").alias("other"))
+    stretches = stretches.select("key", "whole", "chosen", (F.col("chosen") != F.col("other")).alias("repeated"))
     keys = stretches.groupBy("key").agg(F.count("*").alias("different"), F.max("repeated").alias("any"))
     return stretches.join(keys.where((F.col("different") > 1) | F.col("any")), "key").drop("any")
 
 
 def _cut_out(docs: DataFrame, spots: DataFrame, length: int, size: int) -> DataFrame:
     """The stretches around the given anchors, from the texts that hold them."""
-    wanted = spots.groupBy("spot.doc_id", "spot.text_id").agg(F.collect_list(F.struct("key", "spot.place")).alias("spots"))
+    wanted = spots.groupBy("doc_id", "text_id").agg(F.collect_list(F.struct("key", "place")).alias("spots"))
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text"), _text_id().alias("own"))
     same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own") == F.col("text_id"))
     names, types = ["key", "text_id", "place", "start", "data"], [pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary()]
@@ -238,10 +255,8 @@ def _sorted_groups(stretches: DataFrame, length: int) -> DataFrame:
             yield from zip(*(batch.column(i).to_pylist() for i in range(4)))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in groupby(rows(batches), lambda r: r[0]):
-            found = sorted(repeated_starts([r[1:] for r in group], length))
-            if found:
-                yield _batch([(t, *run) for t, starts in groupby(found, lambda f: f[0]) for run in _joined(s for _, s in starts)], names, types)
+        for bunch in _bunches(rows(batches), SORTED_AT_ONCE):
+            yield _batch(repeated_starts(bunch, length), names, types)
 
     together = stretches.select("key", "text_id", "start", "data").repartition("key").sortWithinPartitions("key")
     return together.mapInArrow(compare, "text_id binary, first int, last int")
@@ -268,19 +283,20 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, size: int = ANCHOR)
     rows = work.keep(_anchored(docs, length, size))
     classes = work.keep(_classes(rows))
     start = F.greatest(F.col("place") - (length - size), F.lit(0))
+    known = work.keep(rows.join(classes, ["key", "whole"]))
     # the last window of a stretch starts at the anchor or where the text ends
-    whole = rows.join(classes.where("repeated").select("key", "whole"), ["key", "whole"]).select("text_id", start.alias("first"), F.col("place").alias("last")).distinct()
-    stretches = work.keep(_cut_out(docs, classes.where("different > 1"), length, size).dropDuplicates(["key", "text_id", "place"]))
+    whole = known.where("repeated").select("text_id", start.alias("first"), F.col("place").alias("last")).distinct()
+    chosen = known.where("different > 1 and spot = chosen").groupBy("key", "text_id", "place").agg(F.min("doc_id").alias("doc_id"))
+    stretches = work.keep(_cut_out(docs, chosen, length, size).dropDuplicates(["key", "text_id", "place"]))
     crowded = classes.where(F.col("different") > MOST_SORTED).select("key").distinct()
     found = [whole, _sorted_groups(stretches.join(crowded, "key", "left_anti"), length)]
     left = work.keep(stretches.join(crowded, "key", "left_semi").select("*", F.lit(0).alias("low"), F.lit(length - size).alias("high")))
     while not left.isEmpty():
-        halves = work.keep(_halved(left, length).withColumn("whole", F.xxhash64("data")))
-        classes = work.keep(_classes(halves.withColumn("doc_id", F.lit(None).cast("long"))))
-        again = halves.join(classes.where("repeated").select("key", "whole"), ["key", "whole"])
+        halves = work.keep(_halved(left, length).withColumn("whole", F.xxhash64("data")).withColumn("spot", _spot()))
+        known = halves.join(_classes(halves), ["key", "whole"])
+        again = known.where("repeated")
         found.append(again.select("text_id", F.col("start").alias("first"), (F.col("start") + F.length("data") - length).cast("int").alias("last")))
-        spots = classes.where("different > 1").select("key", "spot.text_id", "spot.place", (F.col("different") > MOST_SORTED).alias("crowded"))
-        open_ = work.keep(halves.join(spots, ["key", "text_id", "place"]).drop("whole"))
+        open_ = work.keep(known.where("different > 1 and spot = chosen").select(*left.columns, (F.col("different") > MOST_SORTED).alias("crowded")))
         found.append(_sorted_groups(open_.where("not crowded"), length))
         left = open_.where("crowded").drop("crowded")
     runs = found[0]
