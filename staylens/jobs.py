@@ -8,6 +8,8 @@ used directly on a fact that was built once and persisted (see ``refresh_all_rep
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,18 @@ def fact(
     active_only: bool = True,
     facts: DataFrame | None = None,
     tables: HotelTables | None = None,
+    years: Iterable[int] | None = None,
 ) -> DataFrame:
     """On-the-books rows matching ``where`` (a predicate on extract columns).
 
     With ``facts`` (a stored fact built once, see ``staylens.refresh``) the predicate filters
     that table; otherwise the fact is built from the raw extract with the predicate at the scan.
+    ``years`` names the stay years that ``where`` can match, as years before the current one: a
+    stored fact has a folder for each stay year, and only these are read.
     """
     if facts is not None:
+        if years is not None:
+            facts = facts.filter(F.col("stay_year").isin([p.year(k) for k in years]))
         return facts if where is None else facts.filter(where)
     t = tables or HotelTables(spark, data_dir)
     return otb_fact(t.room_nights, t.exchange_rates, p, where=where, active_only=active_only, rates=t.rates(p.currency_id))
@@ -51,41 +58,41 @@ def build_otb_fact(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def monthly_otb(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Room nights, revenue and revenue per guest-night per stay month for five years, each cut at the same day."""
     p = _params(as_of)
-    return monthly.monthly_otb(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts), p)
+    return monthly.monthly_otb(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts, years=range(p.n_years)), p)
 
 
 def bob_report(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Current vs last year on the books by month and market with month, market and grand totals."""
     p = _params(as_of)
-    return bob.bob_report(fact(spark, data_dir, p, on_books(p, [0, 1]), facts=facts), p)
+    return bob.bob_report(fact(spark, data_dir, p, on_books(p, [0, 1]), facts=facts, years=[0, 1]), p)
 
 
 def bob_by_month_market_year(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Revenue, guests and room nights per (stay month, market, stay year) at the same-day cut."""
     p = _params(as_of)
-    return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts))
+    return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts, years=range(p.n_years)))
 
 
 def today_metrics(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Reservations, room nights and revenue sold on the as-of day for stays this year (always one row)."""
     p = _params(as_of)
-    return today.today_metrics(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts))
+    return today.today_metrics(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts, years=[0]))
 
 
 def today_agent_rn(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Room nights and revenue sold on the as-of day per travel agent (NULL agent = direct)."""
     p = _params(as_of)
-    return today.today_agent_rn(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts))
+    return today.today_agent_rn(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts, years=[0]))
 
 
 def today_rn_by_month(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Room nights, revenue and revenue per guest-night sold on the as-of day, per stay month."""
     p = _params(as_of)
-    return today.today_rn_by_month(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts))
+    return today.today_rn_by_month(fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts, years=[0]))
 
 
 def _top(spark, data_dir, p, facts=None, tables=None):
-    return daily.topn_markets(fact(spark, data_dir, p, on_books(p, [0]), facts=facts, tables=tables), p.top_markets)
+    return daily.topn_markets(fact(spark, data_dir, p, on_books(p, [0]), facts=facts, years=[0], tables=tables), p.top_markets)
 
 
 def topn_markets(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
@@ -98,14 +105,14 @@ def today_rn_by_month_market(spark: SparkSession, data_dir: str, as_of=None, fac
     """Room nights sold on the as-of day per stay month for the top markets, with their totals."""
     p = _params(as_of)
     t = HotelTables(spark, data_dir)
-    sold = fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts, tables=t)
+    sold = fact(spark, data_dir, p, today.sold_on_as_of(p), facts=facts, years=[0], tables=t)
     return daily.today_rn_by_month_market(sold, _top(spark, data_dir, p, facts, t))
 
 
 def daily_market_rn(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Current-year room nights on the books per stay date for each top market, with its total."""
     p = _params(as_of)
-    y0 = fact(spark, data_dir, p, on_books(p, [0]), facts=facts)
+    y0 = fact(spark, data_dir, p, on_books(p, [0]), facts=facts, years=[0])
     return daily.daily_market_rn(y0, daily.topn_markets(y0, p.top_markets))
 
 
@@ -114,7 +121,7 @@ def daily_market_rn_prior(spark: SparkSession, data_dir: str, as_of=None, facts=
     p = _params(as_of)
     t = HotelTables(spark, data_dir)
     markets = daily.daily_markets(_top(spark, data_dir, p, facts, t))
-    return daily.daily_market_rn_prior(fact(spark, data_dir, p, on_books(p, [1]), facts=facts, tables=t), markets)
+    return daily.daily_market_rn_prior(fact(spark, data_dir, p, on_books(p, [1]), facts=facts, years=[1], tables=t), markets)
 
 
 def daily_rn_totals_prior(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
@@ -136,20 +143,20 @@ def booking_pace(spark: SparkSession, data_dir: str, as_of=None, facts=None) ->
 def annual_revenue(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Total current-year revenue on the books at the as-of date (one row)."""
     p = _params(as_of)
-    return pace.annual_revenue(fact(spark, data_dir, p, on_books(p, [0]), facts=facts))
+    return pace.annual_revenue(fact(spark, data_dir, p, on_books(p, [0]), facts=facts, years=[0]))
 
 
 def agent_performance(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Top travel agents by current-year revenue, split by cleaned market, with last year's revenue."""
     p = _params(as_of)
-    rows = fact(spark, data_dir, p, on_books(p, [0, 1]) & F.col("agent").isNotNull(), facts=facts)
+    rows = fact(spark, data_dir, p, on_books(p, [0, 1]) & F.col("agent").isNotNull(), facts=facts, years=[0, 1])
     return pace.agent_performance(rows, p)
 
 
 def market_yearly(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Revenue and room nights per market for five years, each cut at the same day."""
     p = _params(as_of)
-    rows = fact(spark, data_dir, p, on_books(p, range(p.n_years)) & F.col("market").isNotNull(), facts=facts)
+    rows = fact(spark, data_dir, p, on_books(p, range(p.n_years)) & F.col("market").isNotNull(), facts=facts, years=range(p.n_years))
     return pace.market_yearly(rows, p)
 
 
@@ -279,7 +286,7 @@ def latest_alos_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bob(spark, data_dir, p, facts=None):
-    return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts))
+    return bob.bob_by_month_market_year(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts, years=range(p.n_years)))
 
 
 def bob_year_totals(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
@@ -318,7 +325,7 @@ def market_mix_share(spark: SparkSession, data_dir: str, as_of=None, facts=None)
 
 
 def _five_years(spark, data_dir, p, facts=None):
-    return fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts)
+    return fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts, years=range(p.n_years))
 
 
 def room_type_mix(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
@@ -350,7 +357,7 @@ def rate_coverage(spark: SparkSession, data_dir: str, as_of=None, facts=None) ->
 def budget_variance(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Current-year revenue, guests and revenue per guest-night per market against the budget."""
     p = _params(as_of)
-    rows = fact(spark, data_dir, p, on_books(p, [0]) & F.col("market").isNotNull(), facts=facts)
+    rows = fact(spark, data_dir, p, on_books(p, [0]) & F.col("market").isNotNull(), facts=facts, years=[0])
     return mix.budget_variance(rows, HotelTables(spark, data_dir).market_budget, p)
 
 
@@ -358,7 +365,7 @@ def occupancy_calendar(spark: SparkSession, data_dir: str, as_of=None, facts=Non
     """Rooms sold and occupancy per day of the current year against the same day last year."""
     p = _params(as_of)
     capacity = mix.total_capacity(HotelTables(spark, data_dir).room_types)
-    return mix.occupancy_calendar(fact(spark, data_dir, p, on_books(p, [0, 1]), facts=facts), p, capacity)
+    return mix.occupancy_calendar(fact(spark, data_dir, p, on_books(p, [0, 1]), facts=facts, years=[0, 1]), p, capacity)
 
 
 def otb_pace_curve(spark: SparkSession, data_dir: str, as_of=None, facts=None, days_out=None) -> DataFrame:
@@ -440,7 +447,7 @@ def approx_reservations_by_stay_month(spark: SparkSession, data_dir: str, nights
 def approx_revenue_quantiles_by_market(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Approximate revenue-per-night quartiles and 90th percentile per market."""
     p = _params(as_of)
-    return extract.approx_revenue_quantiles_by_market(fact(spark, data_dir, p, on_books(p, [0]), facts=facts))
+    return extract.approx_revenue_quantiles_by_market(fact(spark, data_dir, p, on_books(p, [0]), facts=facts, years=[0]))
 
 
 def budget_phasing(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
@@ -483,7 +490,7 @@ def rate_gaps(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def weekday_mix(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """On-the-books nights and revenue by day of week, five years at the same-day cut."""
     p = _params(as_of)
-    return mix.weekday_mix(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts))
+    return mix.weekday_mix(fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts, years=range(p.n_years)))
 
 
 def market_pickup(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:

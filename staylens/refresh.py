@@ -16,10 +16,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import jobs
-from staylens.operators.otb import otb_fact, rows_without_rate
+from staylens.operators.otb import OTB_COLUMNS, otb_fact, rows_without_rate
 from staylens.params import as_params
 from staylens.plans import alos
 from staylens.sinks.publish import TableStore, default_store
+from staylens.sources.rates import check_unique, distinct_rates
 from staylens.sources.tables import ROOM_NIGHT_COLUMNS, HotelTables
 
 # (report, job, keep the previous table when the new result is empty)
@@ -54,6 +55,7 @@ def build_fact_once(
     ``loads.ingest_room_nights``); without it the raw extract is read and de-duplicated."""
     p = as_params(as_of)
     t = HotelTables(spark, data_dir)
+    check_unique(distinct_rates(t.exchange_rates))
     source = t.room_nights if nights is None else nights.select(*ROOM_NIGHT_COLUMNS)
     fact = otb_fact(source, t.exchange_rates, p, keep_sale_time=True, already_distinct=nights is not None)
     # files per stay year, rows ordered by stay date inside them: the reports' pushed
@@ -67,13 +69,20 @@ def build_fact_once(
     return stored
 
 
+def store_otb_fact(spark: SparkSession, data_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
+    """Store the enriched fact for the reports, with the count of nights without a usable rate beside
+    it, and return the stored rows."""
+    return build_fact_once(spark, data_dir, store or default_store(spark), as_of).select(*OTB_COLUMNS)
+
+
 def _run_report(spark, data_dir, as_of, facts, store, name, job, skip_if_empty):
     try:
-        result = job(spark, data_dir, as_of, facts=facts)
-        pub = store.publish(name, result, skip_if_empty=skip_if_empty)
-        if name == "alos_adb_wide":
-            store.publish("alos_adb_document", alos.alos_document(store.read(name)))
-        return name, pub.rows, "ok"
+        draft = store.draft(name, job(spark, data_dir, as_of, facts=facts))
+        document = store.draft("alos_adb_document", alos.alos_document(store.read_draft(draft))) if name == "alos_adb_wide" else None
+        store.publish_draft(draft, skip_if_empty)
+        if document:
+            store.publish_draft(document)
+        return name, draft.rows, "ok"
     except Exception:
         traceback.print_exc()
         return name, 0, "failed"
@@ -91,16 +100,22 @@ def refresh_all_reports(
 
     The reports are independent small jobs over the stored fact, so up to ``parallelism`` of
     them are submitted at once from a thread pool (Spark schedules concurrent jobs of one
-    session side by side); each report's failure is caught and recorded on its own.
+    session side by side); each report's failure is caught and recorded on its own.  Without a
+    fact every report is recorded as failed.
     """
     store = store or default_store(spark)
-    facts = build_fact_once(spark, data_dir, store, as_of, nights)
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        futures = [
-            pool.submit(_run_report, spark, data_dir, as_of, facts, store, name, job, skip)
-            for name, job, skip in REPORTS
-        ]
-        status = [f.result() for f in futures]
+    try:
+        facts = build_fact_once(spark, data_dir, store, as_of, nights)
+    except Exception:
+        traceback.print_exc()
+        status = [(name, 0, "failed") for name, _, _ in REPORTS]
+    else:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = [
+                pool.submit(_run_report, spark, data_dir, as_of, facts, store, name, job, skip)
+                for name, job, skip in REPORTS
+            ]
+            status = [f.result() for f in futures]
     store.publish("refresh_status", spark.createDataFrame(status, STATUS_SCHEMA))
     return store.read("refresh_status")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staylens.operators.dims import checked_broadcast
 from staylens.operators.otb import NIGHT_KEY
 from staylens.sinks.publish import TableStore
-from staylens.sources.rates import ConflictingRates, distinct_rates
+from staylens.sources.rates import check_unique, distinct_rates
 from staylens.sources.tables import ROOM_NIGHT_COLUMNS, read_declared, read_table
 
 
@@ -50,8 +50,6 @@ def ingest_room_nights(spark: SparkSession, data_dir: str, store: TableStore) ->
 def ingest_exchange_rates(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     """Store one rate per (date, currency); conflicting rates fail the job before any write."""
     rates = distinct_rates(read_declared(spark, data_dir, "exchange_rates"))
-    conflicts = rates.filter(F.col("rate") != F.col("rate_max")).limit(1).count()
-    if conflicts:
-        raise ConflictingRates("exchange_rates holds different rates for one date and currency")
+    check_unique(rates)
     store.publish("exchange_rates", rates.select("rate_date", "currency_id", "rate"))
     return store.read("exchange_rates")

@@ -27,6 +27,12 @@ def distinct_rates(exchange_rates: DataFrame) -> DataFrame:
     )
 
 
+def check_unique(rates: DataFrame) -> None:
+    """Fail if ``distinct_rates`` found different rates for one date, in any currency."""
+    if not rates.filter(F.col("rate") != F.col("rate_max")).isEmpty():
+        raise ConflictingRates("exchange_rates holds different rates for one date and currency")
+
+
 def rate_dimension(exchange_rates: DataFrame, currency_id: int) -> tuple[DataFrame, int]:
     """Rates of one currency keyed by date, checked unique; returns (dimension, row count)."""
     one = distinct_rates(exchange_rates.filter(F.col("currency_id") == F.lit(currency_id)))
