@@ -59,7 +59,8 @@ def _measures() -> list[Column]:
 
 
 def bob_report(otb: DataFrame, p: ReportParams) -> DataFrame:
-    """``otb``: on-the-books rows of Y0 and Y1 (each cut at its own cutoff)."""
+    """``otb``: on-the-books rows of Y0 and Y1 (each cut at its own cutoff).  Lines come by month and
+    market, each month's total after its markets and the grand total last."""
     cube = otb.cube("stay_month", "market").agg(
         F.grouping("stay_month").alias("all_months"), F.grouping("market").alias("all_markets"), *_year_sums(p)
     )
@@ -84,7 +85,7 @@ def bob_report(otb: DataFrame, p: ReportParams) -> DataFrame:
         is_total.alias("is_total"),
         "r0", "g0", "n0", "r1", "g1", "n1",
     )
-    return out.select("month_num", "month_label", "market", "is_total", *_measures())
+    return out.select("month_num", "month_label", "market", "is_total", *_measures()).orderBy("month_num", "is_total", F.asc_nulls_last("market"))
 
 
 def bob_by_month_market_year(otb: DataFrame) -> DataFrame:

@@ -33,19 +33,21 @@ def focus_markets(top: DataFrame) -> DataFrame:
 
 
 def today_rn_by_month_market(otb_today: DataFrame, top: DataFrame) -> DataFrame:
-    """Nights sold on the as-of day per (month, ranked market), with the market total."""
+    """Nights sold on the as-of day per (month, ranked market), with the market total; by month, the
+    largest market first."""
     rows = otb_today.join(focus_markets(top), "market")
     return rows.groupBy("stay_month", "market").agg(
         F.count(F.lit(1)).alias("rn"), F.first("market_total").alias("market_total")
-    )
+    ).orderBy("stay_month", F.desc("market_total"), "market")
 
 
 def daily_market_rn(otb_y0: DataFrame, top: DataFrame) -> DataFrame:
-    """Current-year nights per (stay date, ranked market), with the market total."""
+    """Current-year nights per (stay date, ranked market), with the market total; by date, the largest
+    market first."""
     rows = otb_y0.join(focus_markets(top), "market")
     return rows.groupBy("stay_date", "market").agg(
         F.count(F.lit(1)).alias("rn_count"), F.first("market_total").alias("market_total")
-    )
+    ).orderBy("stay_date", F.desc("market_total"), "market")
 
 
 def month_day(c: str = "stay_date"):

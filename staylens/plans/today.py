@@ -37,11 +37,12 @@ def today_metrics(otb: DataFrame) -> DataFrame:
 
 
 def today_agent_rn(otb: DataFrame) -> DataFrame:
-    """Per agent as stored (NULL = direct): nights and rounded revenue."""
-    return otb.groupBy("agent").agg(
+    """Per agent as stored (NULL = direct), the most nights first: nights and rounded revenue."""
+    per_agent = otb.groupBy("agent").agg(
         F.count(F.lit(1)).alias("rn_count"),
         round_half_away(F.sum("revenue")).alias("revenue"),
     )
+    return per_agent.orderBy(F.desc("rn_count"), "agent")
 
 
 def today_rn_by_month(otb: DataFrame) -> DataFrame:

@@ -55,3 +55,14 @@ def test_every_job_runs_on_a_leap_day(spark, d):
     assert len(names) > 50
     for name in names:
         getattr(jobs, name)(spark, d, as_of).write.format("noop").mode("overwrite").save()
+
+
+def test_lists_come_in_reading_order(spark, d):
+    lines = [(r.month_num, r.is_total, r.market is None, r.market or "") for r in jobs.bob_report(spark, d).collect()]
+    assert lines == sorted(lines) and lines[-1][:2] == (99, True)
+    agents = [r.rn_count for r in jobs.today_agent_rn(spark, d).collect()]
+    assert agents == sorted(agents, reverse=True)
+    days = [(r.stay_date, -r.market_total, r.market) for r in jobs.daily_market_rn(spark, d).collect()]
+    assert days == sorted(days)
+    months = [(r.stay_month, -r.market_total, r.market) for r in jobs.today_rn_by_month_market(spark, d).collect()]
+    assert months == sorted(months)
