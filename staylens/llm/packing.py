@@ -1,11 +1,16 @@
 """Packing of documents into token sequences with lexically related neighbours.
 
 Whole windows of a long document are sequences of their own.  What is left of each document is
-packed: documents are dealt to shards of bounded size, each with a BM25 inverted index over token
-ids.  A seed document opens a window, the index returns its best unused neighbours, and these fill
+packed: documents are dealt by content to shards of bounded size, each with a BM25 inverted index
+over token ids.  A seed document opens a window, the index returns its best unused neighbours, and these fill
 the window in turn; the last one is cut to fit and its rest opens the next window.  So only the last
 window of a shard can have padding.
 
+The shard comes from min-hashes of a document's ids, in which an id counts by its rarity among all
+documents: two documents meet with a chance of about the share of telling ids they have in common,
+however many shards there are.  Documents are ordered by their first and then their second min-hash
+and the order is cut into equal shards, so a large group of similar documents fills several shards.
+
 Defined cases: a null text counts as empty (one closing id); rows with a repeated or null doc_id are
 packed separately; further columns are ignored; an empty table gives no pieces.
 """
@@ -16,6 +21,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +32,8 @@ from staylens.llm.tokens import encoder, read_tokenizer
 WINDOW = 1024
 #: Documents in a shard, about; its index takes a few MB.
 SHARD = 4096
-#: Most telling ids of a seed that are looked up.
-QUERY_IDS = 24
+#: Documents with equal min-hashes are spread over so many places of the order.
+SPREAD = 1 << 12
 #: BM25's saturation of frequent ids and weight of a document's length.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -52,15 +58,26 @@ class Index:
         norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / lengths.mean())
         self.weight = np.repeat(self.rarity, found_in) * counts * (SATURATION + 1) / (counts + norm[self.owner])
         self.size = len(documents)
-
-    def neighbours(self, document: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share telling ids with ``document``, the best first."""
-        rows = np.searchsorted(self.ids, np.unique(document))
-        rows = rows[np.argsort(-self.rarity[rows], kind="stable")[:QUERY_IDS]]
-        postings = np.concatenate([np.arange(self.starts[r], self.ends[r]) for r in rows])
-        scores = np.bincount(self.owner[postings], self.weight[postings], self.size) * unused
-        found = np.nonzero(scores)[0]
-        return found[np.argsort(-scores[found], kind="stable")]
+        # ids of many documents have a full row of weights, which adds up faster than postings
+        common = np.nonzero(found_in > self.size // 8)[0]
+        self.row = np.full(len(self.ids), -1)
+        self.row[common] = np.arange(len(common))
+        self.full = np.zeros((len(common), self.size), dtype=np.float32)
+        for i, r in enumerate(common):
+            self.full[i, self.owner[self.starts[r]:self.ends[r]]] = self.weight[self.starts[r]:self.ends[r]]
+
+    def neighbours(self, document: np.ndarray, unused: np.ndarray) -> Iterator[int]:
+        """Unused documents that share ids with ``document``, the best first."""
+        ids = np.searchsorted(self.ids, np.unique(document))
+        full = self.row[ids]
+        scores = self.full[full[full >= 0]].sum(axis=0, dtype=np.float64)
+        rare = [slice(self.starts[i], self.ends[i]) for i in ids[full < 0]]
+        if rare:
+            scores += np.bincount(np.concatenate([self.owner[s] for s in rare]), np.concatenate([self.weight[s] for s in rare]), self.size)
+        scores *= unused
+        while scores[best := int(scores.argmax())] > 0:
+            yield best
+            scores[best] = 0
 
 
 def fill_windows(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
@@ -89,7 +106,7 @@ def fill_windows(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[
             if place == window:
                 break
             if not asked:
-                neighbours, asked = iter(index.neighbours(documents[seed], unused)), True
+                neighbours, asked = index.neighbours(documents[seed], unused), True
             current = next(neighbours, None)
             if current is None:  # nothing related is left
                 rest = np.argmax(unused)
@@ -118,14 +135,62 @@ def _encoded(docs: DataFrame, tokenizer: str | None, window: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(pieces, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, rest binary")
 
 
+def _rarity(rests: DataFrame, dtype: str, vocabulary: int) -> np.ndarray:
+    """BM25's rarity of each id of the vocabulary among all rests; zero where no two share it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found_in, documents = np.zeros(vocabulary, dtype=np.int64), 0
+        for batch in batches:
+            documents += len(batch)
+            for rest in batch.column(0):
+                found_in[np.frombuffer(rest.as_buffer(), dtype=dtype)] += 1  # once for repeated ids
+        ids = np.nonzero(found_in)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(ids, -1), pa.int64()), pa.array(np.append(found_in[ids], documents), pa.int64())], ["id", "n"])
+
+    counts = dict(rests.select("rest").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect())  # a row for each id of the vocabulary
+    documents, found_in = counts.pop(-1), np.zeros(vocabulary)
+    found_in[list(counts)] = list(counts.values())
+    return np.where(found_in > 1, np.log1p((documents - found_in + 0.5) / (found_in + 0.5)), 0)
+
+
+def _sharded(rests: DataFrame, dtype: str, vocabulary: int) -> DataFrame:
+    """``rests`` with the ``shard`` of each: one of about ``SHARD`` documents of similar content."""
+    shards = -(-rests.count() // SHARD)
+    if shards <= 1:
+        return rests.withColumn("shard", F.lit(0).cast("long"))
+    with np.errstate(divide="ignore"):
+        draws = np.random.default_rng(0).exponential(size=(2, vocabulary)) / _rarity(rests, dtype, vocabulary)
+    shared = rests.sparkSession.sparkContext.broadcast(draws)
+
+    @F.pandas_udf("double")
+    def place(contents: pd.Series) -> pd.Series:
+        first, second = shared.value
+        out = np.empty(len(contents))
+        for i, content in enumerate(contents):
+            ids = np.frombuffer(content, dtype=dtype)
+            out[i] = int(ids[first[ids].argmin()]) * vocabulary + int(ids[second[ids].argmin()])
+        return pd.Series(out)
+
+    # whole numbers below 2^53, which doubles hold exactly
+    placed = rests.withColumn("place", place("rest") * SPREAD + F.pmod(F.xxhash64("number"), F.lit(SPREAD)))
+    cuts = placed.agg(F.percentile_approx("place", [i / shards for i in range(1, shards)], 20 * shards)).first()[0]
+    bounds = rests.sparkSession.sparkContext.broadcast(np.array(cuts))
+
+    @F.pandas_udf("long")
+    def shard(places: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(bounds.value, places))
+
+    return placed.withColumn("shard", shard("place")).drop("place")
+
+
 def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) -> DataFrame:
     """One row per piece of a document: its first id there, number and checksum of its ids, the
     document's number of ids, the sequence and the place in it."""
     work = Workspace(docs.sparkSession)
     encoded = work.keep(_encoded(docs, tokenizer, window).withColumn("number", F.monotonically_increasing_id()))
-    dtype = encoder(read_tokenizer(tokenizer)).dtype.str
-    rests = encoded.where("rest is not null")
-    shards = max(1, -(-rests.count() // SHARD))
+    tool = encoder(read_tokenizer(tokenizer))
+    dtype = tool.dtype.str
+    rests = _sharded(encoded.where("rest is not null"), dtype, tool.tokenizer.get_vocab_size())
 
     def fill(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("number")
@@ -136,7 +201,6 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
                for d, at, n, number, place in fill_windows(documents, window)]
         return pa.table([pa.array(c, pa.int64()) for c in zip(*out)], [f.split()[0] for f in PIECES.split(", ")])
 
-    shard = F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard")
-    packed = rests.select(shard, "number", "doc_id", "start", "doc_tokens", "rest").groupBy("shard").applyInArrow(fill, PIECES)
+    packed = rests.select("shard", "number", "doc_id", "start", "doc_tokens", "rest").groupBy("shard").applyInArrow(fill, PIECES)
     whole = encoded.where("rest is null").select("doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("number") * 2).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return whole.union(packed)
