@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import embeddings, licenses, mixing, packing, quality, repeats, secrets, simhash, token_files, toxicity
+from staylens.llm import alignment, embeddings, licenses, manifest, mixing, packing, quality, repeats, rule_ensemble, secrets, simhash, token_files, toxicity
 from staylens.llm.storage import Workspace
 
 
@@ -67,3 +67,28 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of up to 1024 tokens."""
     return packing.pack(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, by rules learned from the labelled ones."""
+    scored = rule_ensemble.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted", *rule_ensemble.STATISTICS)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, with a trial: a fifth of the documents has its text lower-cased
+    before it is checked against the root, which must then fail where that changed anything."""
+    docs = _table(spark, data_dir, "documents")
+    upper, lower = ("".join(map(chr, range(ord(a), ord(a) + 26))) for a in "Aa")
+    altered = {**{c: F.col(c) for c in manifest.COLUMNS}, "text": F.translate("text", upper, lower)}
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, manifest.digest(list(altered.values())))
+    leaves = docs.select("doc_id", "source", manifest.digest([F.col(c) for c in manifest.COLUMNS]).alias("leaf"), tampered.alias("tampered"))
+    folded = manifest.fold(F.coalesce("tampered", "leaf"), F.col("path"))
+    return manifest.prove(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align_tokenizers(_table(spark, data_dir, "documents"))[0]

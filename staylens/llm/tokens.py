@@ -36,7 +36,7 @@ def read_tokenizer(path: str | None = None) -> str:
         return f.read()
 
 
-def _byte_symbols() -> dict[int, str]:
+def byte_symbols() -> dict[int, str]:
     """Byte-level BPE writes printable bytes as themselves and the others from U+0100 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -67,7 +67,7 @@ class Encoder:
         spec = json.loads(content)
         split = spec.get("pre_tokenizer") or {}
         self.by_parts = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not spec.get("normalizer") and spec["model"]["type"] == "BPE")
-        self.model, self.symbols = self.tokenizer.model, _byte_symbols()
+        self.model, self.symbols = self.tokenizer.model, byte_symbols()
         self.parts: dict[str, bytes] = {}
         self.pieces = _Pieces(self._encode_piece)
 
