@@ -25,6 +25,7 @@ table gives no rows.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -33,20 +34,24 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from staylens.llm.storage import Workspace
-from staylens.llm.tokens import byte_symbols, encoder, read_tokenizer
+from staylens.llm.tokens import byte_symbols, read_tokenizer
 
 PIECE_FILE = "piece_bpe_32k.model"
 #: Characters of text that are aligned at once; a longer document is a slice of its own.
-SLICE = 8 << 20
+SLICE = 1 << 20
 #: Stands for a space in the second vocabulary.
 SPACE_MARK = "▁"
 
+#: How byte-level BPE cuts a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 #: One row per document, and one per slice with its pairs and in how many documents each is linked.
 _ROWS = pa.schema([
@@ -70,23 +75,29 @@ def _lists(values: pa.Array, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), values)
 
 
+def _id_lists(ids: list[list[int]]) -> pa.Array:
+    return _lists(pa.array(np.fromiter(chain.from_iterable(ids), np.int32)), np.fromiter(map(len, ids), np.int64, len(ids)))
+
+
 class ByteVocabulary:
-    """A byte-level BPE vocabulary: the ids of pieces and the bytes of ids."""
+    """A byte-level BPE vocabulary whose ids follow the order of its merges: the ids of pieces and the
+    bytes of ids."""
 
     def __init__(self, content: str):
-        self.encoder = encoder(content)
+        spec = json.loads(content)
+        if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"]:
+            raise ValueError("the first vocabulary must be plain byte-level BPE")
         values = {symbol: byte for byte, symbol in byte_symbols().items()}
-        entries = self.encoder.tokenizer.get_vocab()
-        spelled: list[bytes] = [b""] * (max(entries.values()) + 1)
-        for entry, i in entries.items():
-            spelled[i] = bytes(map(values.__getitem__, entry))
-        self.bytes = pa.array(spelled, pa.binary())
+        spelled = {i: bytes(map(values.__getitem__, entry)) for entry, i in spec["model"]["vocab"].items()}
+        special = {t["id"] for t in spec["added_tokens"]}
+        ranks = {entry: i for i, entry in spelled.items() if i not in special}
+        # much faster on single pieces than the library that the file is written for
+        self.encoding = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.bytes = pa.array([spelled.get(i, b"") for i in range(max(spelled) + 1)], pa.binary())
 
     def encode(self, pieces: list[str]) -> pa.Array:
         """A list of ids for each piece, read with a space before it."""
-        ids = [self.encoder.pieces[p] for p in pieces]
-        flat = np.frombuffer(b"".join(ids), self.encoder.dtype).astype(np.int32)
-        return _lists(pa.array(flat), np.fromiter(map(len, ids), np.int64, len(ids)) // self.encoder.dtype.itemsize)
+        return _id_lists([self.encoding.encode_ordinary(" " + p) for p in pieces])
 
 
 class PieceVocabulary:
@@ -101,9 +112,7 @@ class PieceVocabulary:
 
     def encode(self, pieces: list[str]) -> pa.Array:
         """A list of ids for each piece, read with a space before it."""
-        ids = [found or self.space for found in self.model.encode(pieces, num_threads=1)]
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        return _lists(pa.array(flat), np.fromiter(map(len, ids), np.int64, len(ids)))
+        return _id_lists([found or self.space for found in self.model.encode(pieces, num_threads=1)])
 
 
 class Tokens:
