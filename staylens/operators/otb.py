@@ -130,6 +130,20 @@ def otb_fact(
     return enrich(nights, rates, rate_rows, p, keep_sale_time)
 
 
+def count_nights(otb: DataFrame, where: Column | None = None) -> Column:
+    """Number of nights in an aggregation, of those that meet ``where``.  Rows of the fact are one night
+    each; those of sums made of it (see ``plans.books``) say in ``nights`` how many they stand for."""
+    if "nights" not in otb.columns:
+        return F.count(F.lit(1) if where is None else F.when(where, 1))
+    nights = F.col("nights") if where is None else F.when(where, F.col("nights"))
+    return F.coalesce(F.sum(nights), F.lit(0))
+
+
+def sum_of(c: str, where: Column | None = None) -> Column:
+    """Sum of ``revenue`` or ``guests``, NULL when there is none; exact for sums made of the fact."""
+    return F.sum(F.col(c) if where is None else F.when(where, F.col(c))).cast("double")
+
+
 def rows_without_rate(otb: DataFrame) -> DataFrame:
     """Quality counter: active nights whose revenue is NULL for lack of a usable rate."""
     return otb.agg(

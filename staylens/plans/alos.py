@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from staylens.functions.columns import clamp01, pct_change, round_half_away, safe_div
 from staylens.functions.parsing import packed_pair
-from staylens.operators.otb import OTB_FACT_SQL
+from staylens.operators.otb import OTB_FACT_SQL, count_nights, sum_of
 from staylens.params import ReportParams
 
 # Upper-case English month abbreviations used in document keys such as "JAN_25".
@@ -23,9 +23,11 @@ MONTH_KEYS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OC
 
 def alos_adb_by_month(otb: DataFrame) -> DataFrame:
     """``otb``: on-the-books rows of Y0 and Y1 with positive length of stay."""
+    nights = F.col("nights") if "nights" in otb.columns else F.lit(1)
+    los = F.sum(F.col("los") * nights).cast("double")
     return otb.groupBy("market", "stay_year", "stay_month").agg(
-        round_half_away(F.avg("los"), 1).alias("alos"),
-        round_half_away(safe_div(F.sum("revenue"), F.sum("los").cast("double")), 2).alias("adb"),
+        round_half_away(los / count_nights(otb), 1).alias("alos"),
+        round_half_away(safe_div(sum_of("revenue"), los), 2).alias("adb"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.columns import round_half_away, safe_div
 from staylens.operators.grid import GRAND_TOTAL_MONTH, MONTH_NAMES, report_months
-from staylens.operators.otb import OTB_FACT_SQL
+from staylens.operators.otb import OTB_FACT_SQL, count_nights, sum_of
 from staylens.params import ReportParams
 
 
@@ -91,9 +91,9 @@ def bob_report(otb: DataFrame, p: ReportParams) -> DataFrame:
 def bob_by_month_market_year(otb: DataFrame) -> DataFrame:
     """(stay_month, market, stay_year) grain of on-the-books rows; revenue not rounded."""
     return otb.groupBy("stay_month", "market", "stay_year").agg(
-        F.sum("revenue").alias("bob_revenue"),
-        F.sum("guests").alias("bob_pax"),
-        F.count(F.lit(1)).alias("bob_rn"),
+        sum_of("revenue").alias("bob_revenue"),
+        sum_of("guests").alias("bob_pax"),
+        count_nights(otb).alias("bob_rn"),
     )
 
 

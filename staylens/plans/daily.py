@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.otb import OTB_FACT_SQL
+from staylens.operators.otb import OTB_FACT_SQL, count_nights
 from staylens.params import ReportParams
 
 
 def topn_markets(otb_y0: DataFrame, n: int = 15) -> DataFrame:
     """``otb_y0``: on-the-books rows of Y0.  Rank by room nights desc, market asc, NULL last."""
-    per_market = otb_y0.groupBy("market").agg(F.count(F.lit(1)).alias("total_rn"))
+    per_market = otb_y0.groupBy("market").agg(count_nights(otb_y0).alias("total_rn"))
     order = [F.desc("total_rn"), F.asc_nulls_last("market")]
     top = per_market.orderBy(*order).limit(n)
     return top.select(
@@ -37,7 +37,7 @@ def today_rn_by_month_market(otb_today: DataFrame, top: DataFrame) -> DataFrame:
     largest market first."""
     rows = otb_today.join(focus_markets(top), "market")
     return rows.groupBy("stay_month", "market").agg(
-        F.count(F.lit(1)).alias("rn"), F.first("market_total").alias("market_total")
+        count_nights(rows).alias("rn"), F.first("market_total").alias("market_total")
     ).orderBy("stay_month", F.desc("market_total"), "market")
 
 
@@ -46,7 +46,7 @@ def daily_market_rn(otb_y0: DataFrame, top: DataFrame) -> DataFrame:
     market first."""
     rows = otb_y0.join(focus_markets(top), "market")
     return rows.groupBy("stay_date", "market").agg(
-        F.count(F.lit(1)).alias("rn_count"), F.first("market_total").alias("market_total")
+        count_nights(rows).alias("rn_count"), F.first("market_total").alias("market_total")
     ).orderBy("stay_date", F.desc("market_total"), "market")
 
 
@@ -63,13 +63,13 @@ def daily_markets(top: DataFrame) -> DataFrame:
 def daily_market_rn_prior(otb_y1: DataFrame, markets: DataFrame) -> DataFrame:
     """Same markets as the current daily report (see ``daily_markets``)."""
     rows = otb_y1.join(F.broadcast(markets), "market", "left_semi")
-    return rows.groupBy(month_day().alias("month_day"), "market").agg(F.count(F.lit(1)).alias("rn_count"))
+    return rows.groupBy(month_day().alias("month_day"), "market").agg(count_nights(rows).alias("rn_count"))
 
 
 def daily_rn_totals_prior(otb_prior: DataFrame, markets: DataFrame) -> DataFrame:
     """``otb_prior``: on-the-books rows of Y1..Y4, each at its own cutoff."""
     rows = otb_prior.join(F.broadcast(markets), "market", "left_semi")
-    return rows.groupBy("stay_year", month_day().alias("month_day")).agg(F.count(F.lit(1)).alias("total_rn"))
+    return rows.groupBy("stay_year", month_day().alias("month_day")).agg(count_nights(rows).alias("total_rn"))
 
 
 _TOP = OTB_FACT_SQL + """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.columns import clamp01, days_in_month, round_half_away, safe_div, stay_in_years
 from staylens.operators.dims import checked_broadcast
-from staylens.operators.otb import OTB_FACT_SQL
+from staylens.operators.otb import OTB_FACT_SQL, count_nights, sum_of
 from staylens.params import ReportParams
 
 ALL_ROOMS = "ALL"
@@ -49,6 +49,7 @@ def heatmap_groups(otb: DataFrame, room_types: DataFrame) -> DataFrame:
         ),
         "revenue",
         "guests",
+        *[c for c in ["nights"] if c in otb.columns],
     )
     g = exploded.groupingSets(
         [["month_key", "market", "room_type"], ["month_key", "room_type"], ["room_type"]],
@@ -58,9 +59,9 @@ def heatmap_groups(otb: DataFrame, room_types: DataFrame) -> DataFrame:
     ).agg(
         F.grouping("month_key").alias("gm"),
         F.grouping("market").alias("gk"),
-        F.count(F.lit(1)).alias("rn"),
-        F.sum("revenue").alias("rev"),
-        F.sum("guests").alias("pax"),
+        count_nights(exploded).alias("rn"),
+        sum_of("revenue").alias("rev"),
+        sum_of("guests").alias("pax"),
     )
     return g.select(
         "month_key",
@@ -115,7 +116,7 @@ def unpivot_heatmap_wide(wide: DataFrame, ids: list[str]) -> DataFrame:
 
 def rn_period_total(otb: DataFrame) -> DataFrame:
     """One key-value row; no row at all when there is no forward night."""
-    total = otb.agg(F.count(F.lit(1)).alias("value"))
+    total = otb.agg(count_nights(otb).alias("value"))
     return total.filter(F.col("value") > 0).select(F.lit("year_total_rn").alias("key"), "value")
 
 

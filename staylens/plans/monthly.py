@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 
 from staylens.functions.columns import round_half_away, safe_div
 from staylens.operators.grid import year_months
-from staylens.operators.otb import OTB_FACT_SQL
+from staylens.operators.otb import OTB_FACT_SQL, count_nights, sum_of
 from staylens.params import ReportParams
 
 
 def monthly_otb(otb: DataFrame, p: ReportParams) -> DataFrame:
     """``otb`` already holds only the on-the-books rows of Y0..Y{n-1}."""
     agg = otb.groupBy("stay_year", "stay_month").agg(
-        F.count(F.lit(1)).alias("rn"),
-        F.sum("revenue").alias("rev"),
-        F.sum("guests").alias("pax"),
+        count_nights(otb).alias("rn"),
+        sum_of("revenue").alias("rev"),
+        sum_of("guests").alias("pax"),
     )
     grid = year_months(otb.sparkSession, p.years)
     # one row per (year, month) of the grid at most: a bounded broadcast

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.columns import round_half_away, sold_after, sold_on_or_before, stay_in_years
 from staylens.operators.grid import months
-from staylens.operators.otb import OTB_FACT_SQL
+from staylens.operators.otb import OTB_FACT_SQL, count_nights, sum_of
 from staylens.params import ReportParams
 
 
@@ -30,7 +30,7 @@ PACE_COUNTS = ["rn_16_30_y0", "rn_last_15_y0", "rn_16_30_y1", "rn_last_15_y1"]
 CHANNELS = ["direct", "agent"]
 
 
-def _pace_counts(p: ReportParams) -> list[Column]:
+def _pace_counts(otb: DataFrame, p: ReportParams) -> list[Column]:
     """Nights picked up in each of the four sale windows."""
     t0, t1 = p.as_of, p.cutoff(1)
     sd, sy = F.col("sale_date"), F.col("stay_year")
@@ -45,7 +45,7 @@ def _pace_counts(p: ReportParams) -> list[Column]:
         y1 & between(t1 - timedelta(days=30), t1 - timedelta(days=15)),
         y1 & between(t1 - timedelta(days=15), t1),
     ]
-    return [F.count(F.when(w, 1)).alias(c) for w, c in zip(windows, PACE_COUNTS, strict=True)]
+    return [count_nights(otb, w).alias(c) for w, c in zip(windows, PACE_COUNTS, strict=True)]
 
 
 def _pace_or_zero() -> list[Column]:
@@ -54,7 +54,7 @@ def _pace_or_zero() -> list[Column]:
 
 def booking_pace(otb: DataFrame, p: ReportParams) -> DataFrame:
     """``otb``: rows of ``pace_rows``.  Dense 12 months, conditional counts per window."""
-    agg = otb.groupBy("stay_month").agg(*_pace_counts(p))
+    agg = otb.groupBy("stay_month").agg(*_pace_counts(otb, p))
     # at most 12 rows (one per month): a bounded broadcast
     out = months(otb.sparkSession).join(F.broadcast(agg), "stay_month", "left")
     return out.select("stay_month", "month_label", *_pace_or_zero())
@@ -63,7 +63,7 @@ def booking_pace(otb: DataFrame, p: ReportParams) -> DataFrame:
 def channel_pace(otb: DataFrame, p: ReportParams) -> DataFrame:
     """``booking_pace`` split by direct bookings (no agent) and agents; dense 12 months each."""
     channel = F.when(F.col("agent").isNull(), F.lit("direct")).otherwise(F.lit("agent"))
-    agg = otb.groupBy("stay_month", channel.alias("channel")).agg(*_pace_counts(p))
+    agg = otb.groupBy("stay_month", channel.alias("channel")).agg(*_pace_counts(otb, p))
     grid = months(otb.sparkSession).withColumn("channel", F.explode(F.array(*[F.lit(c) for c in CHANNELS])))
     # at most 24 rows: a bounded broadcast
     out = grid.join(F.broadcast(agg), ["stay_month", "channel"], "left")
@@ -98,7 +98,7 @@ def market_pickup(otb: DataFrame, p: ReportParams, short: int = 7, long: int = 3
 
 def annual_revenue(otb_y0: DataFrame) -> DataFrame:
     """One row: current-year revenue on the books, rounded (0 when none)."""
-    return otb_y0.agg(F.coalesce(round_half_away(F.sum("revenue")), F.lit(0.0)).alias("total_revenue_y0"))
+    return otb_y0.agg(F.coalesce(round_half_away(sum_of("revenue")), F.lit(0.0)).alias("total_revenue_y0"))
 
 
 def clean_market(c: str = "market") -> Column:
@@ -114,8 +114,8 @@ def agent_performance(otb: DataFrame, p: ReportParams) -> DataFrame:
     """
     y0, y1 = F.col("stay_year") == F.lit(p.year(0)), F.col("stay_year") == F.lit(p.year(1))
     detail = otb.groupBy("agent", clean_market().alias("market")).agg(
-        F.sum(F.when(y0, F.col("revenue"))).alias("r0"),
-        F.sum(F.when(y1, F.col("revenue"))).alias("r1"),
+        sum_of("revenue", y0).alias("r0"),
+        sum_of("revenue", y1).alias("r1"),
     )
     totals = detail.groupBy("agent").agg(F.sum("r0").alias("total"))
     order = [F.desc_nulls_last("total"), F.asc("agent")]
@@ -135,10 +135,10 @@ def market_yearly(otb: DataFrame, p: ReportParams) -> DataFrame:
     aggs = []
     for k in range(p.n_years):
         is_k = F.col("stay_year") == F.lit(p.year(k))
-        aggs.append(F.coalesce(round_half_away(F.sum(F.when(is_k, F.col("revenue")))), F.lit(0.0)).alias(f"revenue_y{k}"))
+        aggs.append(F.coalesce(round_half_away(sum_of("revenue", is_k)), F.lit(0.0)).alias(f"revenue_y{k}"))
     for k in range(p.n_years):
         is_k = F.col("stay_year") == F.lit(p.year(k))
-        aggs.append(F.count(F.when(is_k, 1)).alias(f"rn_y{k}"))
+        aggs.append(count_nights(otb, is_k).alias(f"rn_y{k}"))
     return otb.groupBy("market").agg(*aggs)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import round_half_away, safe_div, stay_in_years
-from staylens.operators.otb import OTB_FACT_SQL
+from staylens.operators.otb import OTB_FACT_SQL, count_nights, sum_of
 from staylens.params import ReportParams, utc_midnight
 
 
@@ -31,16 +31,16 @@ def today_metrics(otb: DataFrame) -> DataFrame:
     """Exactly one row, also when nothing was sold."""
     return otb.agg(
         F.count_distinct("reservation_id").alias("reservations"),
-        F.count(F.lit(1)).alias("room_nights"),
-        F.coalesce(round_half_away(F.sum("revenue")), F.lit(0.0)).alias("revenue"),
+        count_nights(otb).alias("room_nights"),
+        F.coalesce(round_half_away(sum_of("revenue")), F.lit(0.0)).alias("revenue"),
     )
 
 
 def today_agent_rn(otb: DataFrame) -> DataFrame:
     """Per agent as stored (NULL = direct), the most nights first: nights and rounded revenue."""
     per_agent = otb.groupBy("agent").agg(
-        F.count(F.lit(1)).alias("rn_count"),
-        round_half_away(F.sum("revenue")).alias("revenue"),
+        count_nights(otb).alias("rn_count"),
+        round_half_away(sum_of("revenue")).alias("revenue"),
     )
     return per_agent.orderBy(F.desc("rn_count"), "agent")
 
@@ -48,9 +48,9 @@ def today_agent_rn(otb: DataFrame) -> DataFrame:
 def today_rn_by_month(otb: DataFrame) -> DataFrame:
     """Per stay month: nights, rounded revenue and revenue per guest-night."""
     return otb.groupBy("stay_month").agg(
-        F.count(F.lit(1)).alias("total_rn"),
-        round_half_away(F.sum("revenue")).alias("total_revenue"),
-        round_half_away(safe_div(F.sum("revenue"), F.sum("guests")), 2).alias("adb"),
+        count_nights(otb).alias("total_rn"),
+        round_half_away(sum_of("revenue")).alias("total_revenue"),
+        round_half_away(safe_div(sum_of("revenue"), sum_of("guests")), 2).alias("adb"),
     )
 
 

@@ -1,11 +1,12 @@
 """Scheduled refresh: rebuild the fact once and publish every report for one as-of date.
 
 The enriched fact is built once per refresh and written to the table store partitioned by
-stay year; every report then reads that stored table (lineage is cut there, so a lost
-executor costs a re-read of stored files, not a recomputation of the extract, and each
-report prunes to the stay years it needs).  Each report is published as its own atomically
-replaced table; a failing report is recorded as failed and leaves its previous table in
-place while the others still run.  The run status is published as a table too.
+stay year.  One pass over it makes the sums of the books (``plans.books``), and every report is made
+of these: they are small, and exact whatever the partitioning, so a rerun gives the same tables.
+All reports are published as one release, with the sums and the run status; a failing report is recorded as
+failed and keeps its previous table in the release, while the others still run.
+
+``staylens.corrections`` keeps such a release up to date from the change feed.
 """
 
 from __future__ import annotations
@@ -18,11 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens import jobs
 from staylens.operators.otb import OTB_COLUMNS, otb_fact, rows_without_rate
 from staylens.params import as_params
-from staylens.plans import alos
-from staylens.sinks.publish import TableStore, default_store
+from staylens.plans import alos, books
+from staylens.sinks.publish import Draft, TableStore, default_store
 from staylens.sources.rates import check_unique, distinct_rates
 from staylens.sources.tables import ROOM_NIGHT_COLUMNS, HotelTables
 
+# part of the sums of the books that each report is made of
+REPORT_PARTS = {
+    "today_metrics": "today", "today_agent_rn": "today", "today_rn_by_month": "today", "today_rn_by_month_market": "books",
+    "monthly_otb": "books", "bob_by_month_market_year": "books", "daily_market_rn": "books", "daily_market_rn_prior": "books",
+    "daily_rn_totals_prior": "books", "annual_revenue": "books", "market_yearly": "books", "booking_pace": "pace",
+    "agent_performance": "agents", "rn_heatmap_cells": "forward", "rn_period_total": "forward", "alos_adb_by_month": "stays",
+    "alos_adb_wide": "stays",
+}
+
 # (report, job, keep the previous table when the new result is empty)
 REPORTS = [
     ("today_metrics", jobs.today_metrics, False),
@@ -62,8 +72,10 @@ def build_fact_once(
     # stay-date and sale-time bounds then skip whole row groups.  Range partitioning on
     # (stay date, reservation) balances tasks by sampled row counts and splits even one hot date.
     clustered = fact.repartitionByRange("stay_date", "reservation_id").sortWithinPartitions("stay_date", "sale_time")
-    store.publish("otb_fact", clustered, partition_by=["stay_year"])
-    stored = store.read("otb_fact")
+    # read back as written here, whatever another refresh publishes meanwhile
+    draft = store.draft("otb_fact", clustered, partition_by=["stay_year"])
+    store.publish_draft(draft)
+    stored = store.read_draft(draft)
     # refresh log: active nights, and those without a usable rate (they carry no revenue)
     store.publish("otb_fact_rate_coverage", rows_without_rate(stored))
     return stored
@@ -75,17 +87,13 @@ def store_otb_fact(spark: SparkSession, data_dir: str, as_of=None, store: TableS
     return build_fact_once(spark, data_dir, store or default_store(spark), as_of).select(*OTB_COLUMNS)
 
 
-def _run_report(spark, data_dir, as_of, facts, store, name, job, skip_if_empty):
-    try:
-        draft = store.draft(name, job(spark, data_dir, as_of, facts=facts))
-        document = store.draft("alos_adb_document", alos.alos_document(store.read_draft(draft))) if name == "alos_adb_wide" else None
-        store.publish_draft(draft, skip_if_empty)
-        if document:
-            store.publish_draft(document)
-        return name, draft.rows, "ok"
-    except Exception:
-        traceback.print_exc()
-        return name, 0, "failed"
+def draft_report(spark: SparkSession, data_dir: str, as_of, sums: DataFrame, store: TableStore, name: str, job) -> list[Draft]:
+    """Write a report made of the sums of the books, unpublished; the length-of-stay table comes with
+    its document."""
+    draft = store.draft(name, job(spark, data_dir, as_of, facts=books.part_rows(sums, REPORT_PARTS[name])))
+    if name != "alos_adb_wide":
+        return [draft]
+    return [draft, store.draft("alos_adb_document", alos.alos_document(store.read_draft(draft)))]
 
 
 def refresh_all_reports(
@@ -96,28 +104,37 @@ def refresh_all_reports(
     parallelism: int = 4,
     nights: DataFrame | None = None,
 ) -> DataFrame:
-    """Build the fact once, then compute and publish every report.
+    """Build the fact and its sums once, then compute every report and publish all together.
 
-    The reports are independent small jobs over the stored fact, so up to ``parallelism`` of
-    them are submitted at once from a thread pool (Spark schedules concurrent jobs of one
-    session side by side); each report's failure is caught and recorded on its own.  Without a
-    fact every report is recorded as failed.
+    The reports are independent small jobs, so up to ``parallelism`` of them are submitted at once
+    from a thread pool (Spark schedules concurrent jobs of one session side by side); each report's
+    failure is caught and recorded on its own.  Without a fact every report is recorded as failed.
     """
     store = store or default_store(spark)
+    drafts: list[Draft] = []
+
+    def run(name: str, job, skip_if_empty: bool) -> tuple[str, int, str]:
+        try:
+            made = draft_report(spark, data_dir, as_of, sums, store, name, job)
+        except Exception:
+            traceback.print_exc()
+            return name, 0, "failed"
+        if made[0].rows or not skip_if_empty:
+            drafts.extend(made)
+        return name, made[0].rows, "ok"
+
     try:
-        facts = build_fact_once(spark, data_dir, store, as_of, nights)
+        p = as_params(as_of)
+        drafts.append(store.draft("book_sums", books.book_sums(build_fact_once(spark, data_dir, store, as_of, nights), p)))
+        sums = store.read_draft(drafts[0])
     except Exception:
         traceback.print_exc()
         status = [(name, 0, "failed") for name, _, _ in REPORTS]
     else:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            futures = [
-                pool.submit(_run_report, spark, data_dir, as_of, facts, store, name, job, skip)
-                for name, job, skip in REPORTS
-            ]
-            status = [f.result() for f in futures]
-    store.publish("refresh_status", spark.createDataFrame(status, STATUS_SCHEMA))
-    return store.read("refresh_status")
+            status = list(pool.map(lambda report: run(*report), REPORTS))
+    drafts.append(store.draft("refresh_status", spark.createDataFrame(status, STATUS_SCHEMA)))
+    return store.publish_release(drafts).read("refresh_status")
 
 
 def publish_report_table(spark: SparkSession, data_dir: str, as_of=None, store: TableStore | None = None) -> DataFrame:
