@@ -76,7 +76,8 @@ def days_in_month(d: str | Column) -> Column:
 
 
 def clamp01(c: Column) -> Column:
-    return F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0))
+    """``c`` within 0 and 1, NULL when it is NULL."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0)))
 
 
 def blank_to_null(c: str | Column) -> Column:

@@ -9,6 +9,8 @@ used directly on a fact that was built once and persisted (see ``refresh_all_rep
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime, timezone
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from staylens.functions.columns import stay_in_years
 from staylens.operators.otb import distinct_nights, enrich, on_books, otb_fact
 from staylens.params import ReportParams, as_params
-from staylens.plans import alos, bob, bob_views, budget, curves, daily, extract, heatmap, ledger, mix, models, monthly, outlook, pace, today
+from staylens.plans import alos, bob, bob_views, budget, curves, daily, drivers, extract, heatmap, ledger, mix, models, monthly, outlook, pace, today
 from staylens.sources.rates import rate_dimension
 from staylens.sources.tables import HotelTables
 
@@ -130,14 +132,14 @@ def daily_rn_totals_prior(spark: SparkSession, data_dir: str, as_of=None, facts=
     t = HotelTables(spark, data_dir)
     markets = daily.daily_markets(_top(spark, data_dir, p, facts, t))
     return daily.daily_rn_totals_prior(
-        fact(spark, data_dir, p, on_books(p, range(1, p.n_years)), facts=facts, tables=t), markets
+        fact(spark, data_dir, p, on_books(p, range(1, p.n_years)), facts=facts, years=range(1, p.n_years), tables=t), markets
     )
 
 
 def booking_pace(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Room nights picked up in the last 15 days and the 15 before, per stay month, against last year."""
     p = _params(as_of)
-    return pace.booking_pace(fact(spark, data_dir, p, pace.pace_rows(p), facts=facts), p)
+    return pace.booking_pace(fact(spark, data_dir, p, pace.pace_rows(p), facts=facts, years=[0, 1]), p)
 
 
 def annual_revenue(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
@@ -162,7 +164,7 @@ def market_yearly(spark: SparkSession, data_dir: str, as_of=None, facts=None) ->
 
 def _heatmap_groups(spark, data_dir, p, facts=None):
     t = HotelTables(spark, data_dir)
-    return heatmap.heatmap_groups(fact(spark, data_dir, p, heatmap.forward_rows(p), facts=facts), t.room_types)
+    return heatmap.heatmap_groups(fact(spark, data_dir, p, heatmap.forward_rows(p), facts=facts, years=[0, 1]), t.room_types)
 
 
 def _cells(spark, data_dir, p, facts=None):
@@ -190,7 +192,7 @@ def unpivot_heatmap_wide(spark: SparkSession, data_dir: str, as_of=None) -> Data
 def rn_period_total(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Room nights on the books for all forward stays, as one key-value row (none when empty)."""
     p = _params(as_of)
-    return heatmap.rn_period_total(fact(spark, data_dir, p, heatmap.forward_rows(p), facts=facts))
+    return heatmap.rn_period_total(fact(spark, data_dir, p, heatmap.forward_rows(p), facts=facts, years=[0, 1]))
 
 
 def occupancy_by_cell(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
@@ -249,7 +251,7 @@ def ordered_markets(spark: SparkSession, data_dir: str, as_of=None, facts=None,
 
 def _alos_long(spark, data_dir, p, facts=None):
     rows = on_books(p, [0, 1]) & (F.datediff("departure_date", "arrival_date") > 0)
-    return alos.alos_adb_by_month(fact(spark, data_dir, p, rows, facts=facts))
+    return alos.alos_adb_by_month(fact(spark, data_dir, p, rows, facts=facts, years=[0, 1]))
 
 
 def alos_adb_by_month(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
@@ -371,7 +373,7 @@ def occupancy_calendar(spark: SparkSession, data_dir: str, as_of=None, facts=Non
 def otb_pace_curve(spark: SparkSession, data_dir: str, as_of=None, facts=None, days_out=None) -> DataFrame:
     """Booking curve: room nights on the books at fixed days before each stay month, five years."""
     p = _params(as_of)
-    rows = fact(spark, data_dir, p, stay_in_years(p.years), facts=facts)
+    rows = fact(spark, data_dir, p, stay_in_years(p.years), facts=facts, years=range(p.n_years))
     return curves.otb_pace_curve(rows, p, days_out)
 
 
@@ -453,14 +455,14 @@ def approx_revenue_quantiles_by_market(spark: SparkSession, data_dir: str, as_of
 def budget_phasing(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Each market's yearly budget spread over the months by last year's pattern, fitting both margins."""
     p = _params(as_of)
-    rows = fact(spark, data_dir, p, stay_in_years([p.year(1)]), facts=facts)
+    rows = fact(spark, data_dir, p, stay_in_years([p.year(1)]), facts=facts, years=[1])
     return budget.budget_phasing(rows, HotelTables(spark, data_dir).market_budget, p)
 
 
 def final_rn_forecast_model(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Learned final room nights per remaining stay date of the current year."""
     p = _params(as_of)
-    return models.final_rn_forecast(fact(spark, data_dir, p, stay_in_years(p.years), facts=facts), p)
+    return models.final_rn_forecast(fact(spark, data_dir, p, stay_in_years(p.years), facts=facts, years=range(p.n_years)), p)
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -496,19 +498,19 @@ def weekday_mix(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> D
 def market_pickup(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Nights and revenue picked up per market in the last 7 and 30 sale days, against last year."""
     p = _params(as_of)
-    return pace.market_pickup(fact(spark, data_dir, p, pace.market_pickup_rows(p), facts=facts), p)
+    return pace.market_pickup(fact(spark, data_dir, p, pace.market_pickup_rows(p), facts=facts, years=[0, 1]), p)
 
 
 def channel_pace(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Booking pace per stay month, split by direct bookings and agents."""
     p = _params(as_of)
-    return pace.channel_pace(fact(spark, data_dir, p, pace.pace_rows(p), facts=facts), p)
+    return pace.channel_pace(fact(spark, data_dir, p, pace.pace_rows(p), facts=facts, years=[0, 1]), p)
 
 
 def budget_outlook(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Revenue each market will probably reach this year, against its budget."""
     p = _params(as_of)
-    rows = fact(spark, data_dir, p, stay_in_years([p.year(1), p.year(0)]) & F.col("market").isNotNull(), facts=facts)
+    rows = fact(spark, data_dir, p, stay_in_years([p.year(1), p.year(0)]) & F.col("market").isNotNull(), facts=facts, years=[0, 1])
     return outlook.budget_outlook(rows, HotelTables(spark, data_dir).market_budget, p)
 
 
@@ -521,7 +523,7 @@ def sellable_occupancy(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
 def pickup_forecast_backtest(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
     """Error of the additive pickup forecast on last year, by days ahead, against the books alone."""
     p = _params(as_of)
-    return outlook.pickup_forecast_backtest(fact(spark, data_dir, p, stay_in_years(p.years[1:]), facts=facts), p)
+    return outlook.pickup_forecast_backtest(fact(spark, data_dir, p, stay_in_years(p.years[1:]), facts=facts, years=range(1, p.n_years)), p)
 
 
 def books_change_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -535,3 +537,42 @@ def net_pickup_by_sale_date(spark: SparkSession, data_dir: str, as_of=None) -> D
     p, t = _params(as_of), HotelTables(spark, data_dir)
     nights = enrich(distinct_nights(t.room_nights, active_only=False), *t.rates(p.currency_id), p, keep_status=True)
     return ledger.net_pickup_by_sale_date(nights, t.cancellations, p)
+
+
+def past_report(
+    spark: SparkSession, data_dir: str, moment: datetime | str = "2026-06-18T12:00:00+00:00", report: str = "bob_by_month_market_year",
+    history: DataFrame | None = None, **options,
+) -> DataFrame:
+    """Any report on the fact as the books stood at a past moment: changes made later don't count.
+
+    ``moment`` is taken as UTC unless it has an offset.  With ``history`` (see ``loads.room_night_history``)
+    its valid rows are read; otherwise the extract is merged with the changes made by then."""
+    job = globals().get(report)
+    if job is None or "facts" not in signature(job).parameters:
+        raise ValueError(f"{report} is no report on the fact")
+    moment = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
+    moment = moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    p, t = _params(moment.date()), HotelTables(spark, data_dir)
+    nights = ledger.nights_at(t.room_nights, t.room_night_changes, moment) if history is None else ledger.valid_nights(history, moment)
+    facts = otb_fact(nights, t.exchange_rates, p, keep_sale_time=True, rates=t.rates(p.currency_id), already_distinct=True)
+    return job(spark, data_dir, p.as_of, facts=facts, **options)
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """This year's revenue change against last year split into nights, local prices and exchange rate."""
+    p = _params(as_of)
+    return drivers.revenue_change_drivers(fact(spark, data_dir, p, on_books(p, [0, 1]), facts=facts, years=[0, 1]), p)
+
+
+def same_day_books_as_they_stood(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Five years' books at the same day, with nights that were cancelled only later."""
+    p, t = _params(as_of), HotelTables(spark, data_dir)
+    nights = distinct_nights(t.room_nights, on_books(p, range(p.n_years)), active_only=False)
+    return drivers.same_day_books_as_they_stood(enrich(nights, *t.rates(p.currency_id), p, keep_status=True), t.cancellations, p)
+
+
+def revenue_with_filled_rates(spark: SparkSession, data_dir: str, as_of=None, facts=None) -> DataFrame:
+    """Monthly revenue on the books with nights without a rate valued at the last known one."""
+    p, t = _params(as_of), HotelTables(spark, data_dir)
+    otb = fact(spark, data_dir, p, on_books(p, range(p.n_years)), facts=facts, years=range(p.n_years), tables=t)
+    return drivers.revenue_with_filled_rates(otb, t.rates(p.currency_id)[0], p)

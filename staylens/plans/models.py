@@ -180,6 +180,7 @@ def cancellation_risk(nights: DataFrame, p: ReportParams) -> DataFrame:
     optimiser passes over it several times; otherwise each pass would re-shuffle the nights."""
     res = reservations(nights).persist(StorageLevel.MEMORY_AND_DISK)
     model = cancellation_pipeline().fit(cancellation_training_set(res, p))
+    res.unpersist()  # scoring reads the nights once more instead of holding the cache
     ahead = res.filter(
         (F.col("active") == 1) & (F.col("arrival_date") >= F.lit(p.as_of)) & (F.col("sale_date") <= F.lit(p.as_of))
     )

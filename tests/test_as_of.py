@@ -5,9 +5,15 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
+import pytest
+from sqlcheck import assert_same_rows, rows_of_spark
 
 from staylens import jobs
-from staylens.params import ReportParams
+from staylens.operators.merge import merge_changes
+from staylens.operators.otb import otb_fact
+from staylens.params import ReportParams, as_params
+from staylens.plans import ledger
+from staylens.sources.tables import read_table
 
 AS_OF = date(2025, 2, 28)
 
@@ -57,3 +63,18 @@ def test_booking_pace_windows_at_month_end(spark, data_root):
         counts = fact[mask].groupby("stay_month").size()
         for m in range(1, 13):
             assert got.loc[m, col] == counts.get(m, 0), (col, m)
+
+
+def test_past_reports(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    history = ledger.room_night_history(read_table(spark, d, "room_nights"), read_table(spark, d, "room_night_changes"))
+    for moment in ("2026-06-17T00:30:00", "2024-02-29T12:00:00+05:00"):
+        merged, valid = (jobs.past_report(spark, d, moment, "monthly_otb", history=h) for h in (None, history))
+        assert_same_rows(rows_of_spark(merged), rows_of_spark(valid), label=moment)
+    # once all changes are made, the report is that of the merged nights
+    nights = merge_changes(read_table(spark, d, "room_nights"), read_table(spark, d, "room_night_changes"))
+    facts = otb_fact(nights, read_table(spark, d, "exchange_rates"), as_params("2027-01-31"), keep_sale_time=True)
+    late = jobs.past_report(spark, d, "2027-01-31T00:00:00", "agent_performance")
+    assert_same_rows(rows_of_spark(late), rows_of_spark(jobs.agent_performance(spark, d, "2027-01-31", facts=facts)), label="late")
+    with pytest.raises(ValueError):
+        jobs.past_report(spark, d, report="latest_alos_document")

@@ -1,13 +1,16 @@
 """Approximate reports stay within their stated error against brute-force exact answers."""
 
 import os
+from datetime import date
 
 import pandas as pd
 from pyspark.sql import functions as F
 
-from staylens import jobs
+from staylens import jobs, loads
 from staylens.operators.otb import on_books
 from staylens.params import ReportParams
+from staylens.plans import periods
+from staylens.sinks.publish import TableStore
 
 
 def test_distinct_reservations_within_five_percent(spark, data_root):
@@ -41,3 +44,25 @@ def test_revenue_quantiles_rank_error(spark, data_root):
                 assert abs(x - exact) < 1e-9
             else:
                 assert q - 0.01 <= share <= q + 0.01 + 1.0 / len(v)
+
+
+def test_reservations_in_any_period(spark, data_root, tmp_path):
+    d = os.path.join(data_root, "sf0.01")
+    chosen = [(date(2025, 3, 7), date(2025, 3, 7)), (date(1900, 1, 1), date(9999, 1, 1)), (date(2030, 1, 1), date(2031, 1, 1)), (date(2026, 2, 1), date(2026, 1, 1))]
+    store = TableStore(spark, str(tmp_path / "tables"))
+    got = loads.reservations_in_any_period(spark, d, periods.month_runs(2026) + chosen, store).collect()
+    nights = spark.read.parquet(d + "/room_nights.parquet").filter("status = 1").dropDuplicates(["reservation_id", "stay_date"]).select("reservation_id", "stay_date").toPandas()
+    assert len(got) == 82
+    for r in got:
+        mine = nights[(nights.stay_date >= r.first_date) & (nights.stay_date <= r.last_date)]
+        exact = mine.reservation_id.nunique()
+        assert r.rn == len(mine) and abs(r.reservations_approx - exact) <= max(1, 0.05 * exact)
+
+
+def test_summaries_of_new_nights_can_be_added(spark, data_root):
+    nights = spark.read.parquet(os.path.join(data_root, "odd", "room_nights.parquet")).filter("status = 1").dropDuplicates(["reservation_id", "stay_date"])
+    odd_days = F.dayofmonth("stay_date") % 2 == 1
+    all_at_once = periods.stay_summaries(nights)
+    added = periods.add_summaries(periods.stay_summaries(nights.where(odd_days)), periods.stay_summaries(nights.where(~odd_days)))
+    year = [(date(2025, 1, 1), date(2025, 12, 31))]
+    assert periods.reservations_in_periods(added, year).collect() == periods.reservations_in_periods(all_at_once, year).collect()
