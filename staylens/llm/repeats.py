@@ -150,9 +150,12 @@ def repeated_starts(stretches: list[tuple[bytes, int, bytes]], length: int) -> l
     numbers = {t: i for i, t in enumerate(dict.fromkeys(s[0] for s in stretches))}
     origin = np.array([(numbers[t] << 32) + place for t, place, _ in stretches]) - np.append(0, ends[:-1])
     spots = origin[owner] + order
-    # neighbours with a common prefix of ``length`` bytes have equal hashes of it
+    # whether neighbours have a common prefix of ``length`` bytes; its hash rules most of them out
     hashes = string_hashes(text, length)[order]
-    starts = np.nonzero(np.append(True, hashes[1:] != hashes[:-1]))[0]
+    common = hashes[1:] == hashes[:-1]
+    for i in np.flatnonzero(common):
+        common[i] = text[order[i]:order[i] + length] == text[order[i + 1]:order[i + 1] + length]
+    starts = np.nonzero(np.append(True, ~common))[0]
     several = np.minimum.reduceat(spots, starts) != np.maximum.reduceat(spots, starts)
     found = np.unique(spots[np.repeat(several, np.diff(starts, append=len(spots)))])
     gaps = np.nonzero(np.diff(found) != 1)[0]
@@ -210,8 +213,7 @@ def _anchored(docs: DataFrame, length: int, size: int) -> DataFrame:
         if texts:
             yield joined(texts)
 
-    found = docs.select("doc_id", "text").mapInArrow(find, "key long, whole long, text_id binary, place int, doc_id long")
-    return found.withColumn("spot", _spot())
+    return docs.select("doc_id", "text").mapInArrow(find, "key long, whole long, text_id binary, place int, doc_id long")
 
 
 def _spot() -> Column:
@@ -277,13 +279,15 @@ def _halved(stretches: DataFrame, length: int) -> DataFrame:
     return rows.where("key is not null")
 
 
-def repeated_windows(docs: DataFrame, length: int = LENGTH, size: int = ANCHOR) -> DataFrame:
-    """text_id, first and last start of runs of repeated windows; runs may overlap."""
-    work = Workspace(docs.sparkSession)
-    rows = work.keep(_anchored(docs, length, size))
+def repeated_windows(docs: DataFrame, work: Workspace, length: int = LENGTH, size: int = ANCHOR) -> DataFrame:
+    """text_id, first and last start of runs of repeated windows; runs may overlap.  The result reads
+    tables in ``work``."""
+    stored = work.keep(_anchored(docs, length, size))
+    rows = stored.withColumn("spot", _spot())  # not stored: it is half as long as all the rest
     classes = work.keep(_classes(rows))
     start = F.greatest(F.col("place") - (length - size), F.lit(0))
     known = work.keep(rows.join(classes, ["key", "whole"]))
+    work.drop(stored)
     # the last window of a stretch starts at the anchor or where the text ends
     whole = known.where("repeated").select("text_id", start.alias("first"), F.col("place").alias("last")).distinct()
     chosen = known.where("different > 1 and spot = chosen").groupBy("key", "text_id", "place").agg(F.min("doc_id").alias("doc_id"))
@@ -309,7 +313,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, size: int = ANCHOR) ->
     """doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and kept (the remaining bytes) of
     every row of ``docs``."""
     work = Workspace(docs.sparkSession)
-    runs = work.keep(repeated_windows(docs, length, size))
+    steps = Workspace(docs.sparkSession)
+    runs = work.keep(repeated_windows(docs, steps, length, size))
+    steps.clear()
     copies = docs.select(_text_id().alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n")).where("n > 1").select("text_id", F.lit(True).alias("copied"))
     spans = runs.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     marks = work.keep(spans.join(copies, "text_id", "full"))
