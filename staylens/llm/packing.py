@@ -2,7 +2,7 @@
 
 Whole windows of a long document are sequences of their own.  What is left of each document is
 packed: documents are dealt by content to shards of bounded size, each with a BM25 inverted index
-over token ids.  A seed document opens a window, the index returns its best unused neighbours, and these fill
+over the token ids of the whole documents.  A seed document opens a window, the index returns its best unused neighbours, and these fill
 the window in turn; the last one is cut to fit and its rest opens the next window.  So only the last
 window of a shard can have padding.
 
@@ -43,16 +43,24 @@ def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
 
-class Index:
-    """BM25 inverted index over the token ids of a shard's documents."""
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """The numbers in as few bytes each as the largest one needs."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max())))
+
 
-    def __init__(self, documents: list[np.ndarray]):
-        lengths = np.array([len(d) for d in documents])
-        owner = np.repeat(np.arange(len(documents)), lengths)
-        pairs, counts = np.unique(np.concatenate(documents).astype(np.int64) * len(documents) + owner, return_counts=True)
-        ids, self.owner = np.divmod(pairs, len(documents))
+class Index:
+    """BM25 inverted index over the token ids of a shard's documents, each given as its different ids
+    and how often it has them."""
+
+    def __init__(self, documents: list[tuple[np.ndarray, np.ndarray]]):
+        lengths = np.array([n.sum() for _, n in documents])
+        owner = np.repeat(np.arange(len(documents)), [len(ids) for ids, _ in documents])
+        ids = np.concatenate([ids for ids, _ in documents]).astype(np.int64)
+        order = np.lexsort((owner, ids))
+        ids, self.owner = ids[order], owner[order]
+        counts = np.concatenate([n for _, n in documents])[order]
         self.ids, self.starts = np.unique(ids, return_index=True)
-        self.ends = np.append(self.starts[1:], len(pairs))
+        self.ends = np.append(self.starts[1:], len(ids))
         found_in = self.ends - self.starts
         self.rarity = np.log1p((len(documents) - found_in + 0.5) / (found_in + 0.5))
         norm = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / lengths.mean())
@@ -67,8 +75,8 @@ class Index:
             self.full[i, self.owner[self.starts[r]:self.ends[r]]] = self.weight[self.starts[r]:self.ends[r]]
 
     def neighbours(self, document: np.ndarray, unused: np.ndarray) -> Iterator[int]:
-        """Unused documents that share ids with ``document``, the best first."""
-        ids = np.searchsorted(self.ids, np.unique(document))
+        """Unused documents that share ids with ``document``, given as its different ids, the best first."""
+        ids = np.searchsorted(self.ids, document)
         full = self.row[ids]
         scores = self.full[full[full >= 0]].sum(axis=0, dtype=np.float64)
         rare = [slice(self.starts[i], self.ends[i]) for i in ids[full < 0]]
@@ -80,15 +88,16 @@ class Index:
             scores[best] = 0
 
 
-def fill_windows(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
-    """Yields pieces: document, first id, number of ids, window and place in the window."""
-    index, unused, taken = Index(documents), np.ones(len(documents), dtype=bool), np.zeros(len(documents), dtype=np.int64)
+def fill_windows(sizes: list[int], contents: list[tuple[np.ndarray, np.ndarray]], window: int = WINDOW) -> Iterator[tuple[int, int, int, int, int]]:
+    """Packs ``sizes`` ids of documents that are told apart by their ``contents``.  Yields pieces: document,
+    first id, number of ids, window and place in the window."""
+    index, unused, taken = Index(contents), np.ones(len(sizes), dtype=bool), np.zeros(len(sizes), dtype=np.int64)
     number, following, seed = 0, 0, None
     while True:
         if seed is None:
-            while following < len(documents) and not unused[following]:
+            while following < len(sizes) and not unused[following]:
                 following += 1
-            if following == len(documents):
+            if following == len(sizes):
                 return
             seed = following
         place, cut = 0, None
@@ -96,17 +105,17 @@ def fill_windows(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[
         neighbours = iter(())
         current, asked = seed, False
         while current is not None:
-            size = min(len(documents[current]) - taken[current], window - place)
+            size = min(sizes[current] - taken[current], window - place)
             yield current, int(taken[current]), int(size), number, place
             taken[current] += size
             place += size
             unused[current] = False
-            if taken[current] < len(documents[current]):
+            if taken[current] < sizes[current]:
                 cut = current
             if place == window:
                 break
             if not asked:
-                neighbours, asked = index.neighbours(documents[seed], unused), True
+                neighbours, asked = index.neighbours(contents[seed][0], unused), True
             current = next(neighbours, None)
             if current is None:  # nothing related is left
                 rest = np.argmax(unused)
@@ -115,39 +124,41 @@ def fill_windows(documents: list[np.ndarray], window: int = WINDOW) -> Iterator[
 
 
 def _encoded(docs: DataFrame, tokenizer: str | None, window: int) -> DataFrame:
-    """Pieces of whole windows (without ids) and the rest of each document (with its ids)."""
+    """Pieces of whole windows (without ids) and the rest of each document, with its ids and the
+    different ids of the whole document and their numbers."""
     content = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "rest"]
-    types = [pa.int64()] * 5 + [pa.binary()]
+    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "rest", "ids", "counts"]
+    types = [pa.int64()] * 5 + [pa.binary()] * 3
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = encoder(content.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(np.frombuffer(tool.encode(text.as_py()), dtype=tool.dtype), tool.dtype.type(0))
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), tool.encode_all(t.as_py() for t in batch.column(1))):
+                ids = np.append(np.frombuffer(encoded, dtype=tool.dtype), tool.dtype.type(0))
                 whole = len(ids) // window * window
-                rows += [(doc_id, at, window, _crc(ids[at:at + window]), len(ids), None) for at in range(0, whole, window)]
+                rows += [(doc_id, at, window, _crc(ids[at:at + window]), len(ids), None, None, None) for at in range(0, whole, window)]
                 if whole < len(ids):
-                    rows.append((doc_id, whole, len(ids) - whole, None, len(ids), ids[whole:].astype("<u4" if tool.dtype.itemsize == 4 else "<u2").tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, types)], names)
+                    different, counts = np.unique(ids, return_counts=True)
+                    rows.append((doc_id, whole, len(ids) - whole, None, len(ids), ids[whole:].tobytes(), different.tobytes(), _narrow(counts).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 8, types)], names)
 
-    return docs.select("doc_id", "text").mapInArrow(pieces, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, rest binary")
+    return docs.select("doc_id", "text").mapInArrow(pieces, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, rest binary, ids binary, counts binary")
 
 
 def _rarity(rests: DataFrame, dtype: str, vocabulary: int) -> np.ndarray:
-    """BM25's rarity of each id of the vocabulary among all rests; zero where no two share it."""
+    """BM25's rarity of each id of the vocabulary among all documents with a rest; zero where no two share it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found_in, documents = np.zeros(vocabulary, dtype=np.int64), 0
         for batch in batches:
             documents += len(batch)
-            for rest in batch.column(0):
-                found_in[np.frombuffer(rest.as_buffer(), dtype=dtype)] += 1  # once for repeated ids
+            for ids in batch.column(0):
+                found_in[np.frombuffer(ids.as_buffer(), dtype=dtype)] += 1
         ids = np.nonzero(found_in)[0]
         yield pa.RecordBatch.from_arrays([pa.array(np.append(ids, -1), pa.int64()), pa.array(np.append(found_in[ids], documents), pa.int64())], ["id", "n"])
 
-    counts = dict(rests.select("rest").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect())  # a row for each id of the vocabulary
+    counts = dict(rests.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect())  # a row for each id of the vocabulary
     documents, found_in = counts.pop(-1), np.zeros(vocabulary)
     found_in[list(counts)] = list(counts.values())
     return np.where(found_in > 1, np.log1p((documents - found_in + 0.5) / (found_in + 0.5)), 0)
@@ -172,7 +183,7 @@ def _sharded(rests: DataFrame, dtype: str, vocabulary: int) -> DataFrame:
         return pd.Series(out)
 
     # whole numbers below 2^53, which doubles hold exactly
-    placed = rests.withColumn("place", place("rest") * SPREAD + F.pmod(F.xxhash64("number"), F.lit(SPREAD)))
+    placed = rests.withColumn("place", place("ids") * SPREAD + F.pmod(F.xxhash64("number"), F.lit(SPREAD)))
     cuts = placed.agg(F.percentile_approx("place", [i / shards for i in range(1, shards)], 20 * shards)).first()[0]
     bounds = rests.sparkSession.sparkContext.broadcast(np.array(cuts))
 
@@ -195,12 +206,13 @@ def pack(docs: DataFrame, tokenizer: str | None = None, window: int = WINDOW) ->
     def fill(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("number")
         rows = {c: table.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens")}
-        documents = [np.frombuffer(r.as_buffer(), dtype=dtype) for r in table.column("rest")]
+        documents, ids = ([np.frombuffer(r.as_buffer(), dtype=dtype) for r in table.column(c)] for c in ("rest", "ids"))
+        contents = [(i, np.frombuffer(n, f"<u{len(n) // len(i)}").astype(np.int64)) for i, n in zip(ids, table.column("counts").to_pylist())]
         # sequences of shards have odd numbers, those of whole windows even ones
         out = [(rows["doc_id"][d], rows["start"][d] + at, n, _crc(documents[d][at:at + n]), rows["doc_tokens"][d], 2 * ((key[0].as_py() << 32) + number) + 1, place)
-               for d, at, n, number, place in fill_windows(documents, window)]
+               for d, at, n, number, place in fill_windows(list(map(len, documents)), contents, window)]
         return pa.table([pa.array(c, pa.int64()) for c in zip(*out)], [f.split()[0] for f in PIECES.split(", ")])
 
-    packed = rests.select("shard", "number", "doc_id", "start", "doc_tokens", "rest").groupBy("shard").applyInArrow(fill, PIECES)
+    packed = rests.select("shard", "number", "doc_id", "start", "doc_tokens", "rest", "ids", "counts").groupBy("shard").applyInArrow(fill, PIECES)
     whole = encoded.where("rest is null").select("doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("number") * 2).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return whole.union(packed)

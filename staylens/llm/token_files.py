@@ -44,11 +44,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     width = encoder(content.value).dtype.itemsize
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, place, start = encoder(content.value).encode, 0, 0
+        tool, place, start = encoder(content.value), 0, 0
         for batch in batches:
             rows, size = [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py())
+            for doc_id, ids in zip(batch.column(0).to_pylist(), tool.encode_all(t.as_py() for t in batch.column(1)), strict=True):
                 entry = np.array([(NO_ID if doc_id is None else doc_id, start)], dtype=ENTRY).tobytes()
                 rows += [(IDS, place, ids), (INDEX, place, entry[:-width])]  # the separator supplies the last zero bytes
                 place, start, size = place + 1, start + len(ids) // width + 1, size + len(ids)
