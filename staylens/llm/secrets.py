@@ -21,12 +21,16 @@ KINDS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"
 SHORTEST_VALUE = 12
 #: Tokens that the character models score: long, with a letter and a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
+#: Words with or without a short number, and numbers, joined by separators.
+ORDINARY = "^(?:(?:[A-Za-z]+[0-9]{0,4}|[0-9]{1,8})(?:[+/_=-]+|$))+$"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: About how many documents' words and ids give the labelled samples, chosen by the hash of the id.
+#: About how many documents' identifiers and ids give the labelled samples, chosen by the hash of the id.
 SAMPLE_DOCUMENTS = 3000
 SMOOTHING = 5.0
 #: Mean log-likelihood ratio per character from which a token counts as random.
-LEAST_RATIO = 0.5
+LEAST_RATIO = 1.5
+#: Spans that are gathered together.
+RUN = 64
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 MASK = "[SECRET]"
 
@@ -49,18 +53,38 @@ def _matches(text: Column, pattern: str, rank: int, kind: str) -> Column:
         good = F.coalesce(F.length(part["value"]), F.lit(0)) >= SHORTEST_VALUE
         return F.struct(end.alias("at"), F.when(good, F.concat(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["spans"]).otherwise(_none())
+    def gather(parts: Column) -> Column:
+        # a growing array is copied for each span, so spans gather in short ones first
+        def run(acc: Column, i: Column) -> Column:
+            part = F.aggregate(F.slice(parts, i * RUN + 1, F.lit(RUN)), F.struct(acc["at"].alias("at"), _none().alias("spans")), step)
+            return F.struct(part["at"].alias("at"), F.concat(acc["runs"], F.array(part["spans"])).alias("runs"))
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("runs"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / RUN).cast("int")), start, run)["runs"])
+
+    # as the element of an array the parts are found once, not for each run
+    return F.when(text.rlike(pattern), F.transform(F.array(parts), gather)[0]).otherwise(_none())
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """Random strings (keys made by hashing ids) and the ordinary words of as many documents."""
+    """Random strings (keys made by hashing ids) and ordinary identifiers from as many documents.
+
+    Ordinary are the long tokens of the whole texts that consist of words and numbers, and the paths, dated names and versioned names that
+    people make of such words; texts that hold few of these would otherwise make every digit look random."""
     cut = int(min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1)) * (1 << 20))
-    words = F.slice(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("[A-Za-z_]{6,}"), F.lit(0)), 1, 40)
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= cut).select(F.xxhash64("doc_id").alias("h"), words.alias("words"))
+    found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("[A-Za-z0-9+/_=-]{6,}"), F.lit(0))
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= cut).select(F.xxhash64("doc_id").alias("h"), F.filter(found, lambda w: w.rlike(ORDINARY)).alias("words"))
     digest = F.sha2(F.col("h").cast("string"), 256)
     random = F.array(F.base64(F.unhex(digest)), digest)
-    return chosen.select(F.explode(random).alias("value"), F.lit(True).alias("random")).union(chosen.select(F.explode("words"), F.lit(False)))
+
+    def made(word: Column, i: Column) -> Column:
+        other, number = F.coalesce(F.get("words", i + 1), word), F.pmod(F.xxhash64(word, i), F.lit(10_000)).cast("int")
+        day = F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), number), "yyyy/MM/dd")
+        version = F.concat_ws("-", F.floor(number / 1000), F.floor(number / 100) % 10, number % 10)
+        return F.element_at(F.array(F.concat_ws("/", word, day, other), F.concat_ws("-", word, other, version), F.concat_ws("/", word, F.concat(other, number % 10), other), F.concat_ws("_", word, F.year(F.lit("2000-01-01").cast("date") + number), other)), number % 4 + 1)
+
+    ordinary = F.concat("words", F.transform(F.filter("words", lambda w, i: i % 4 == 0), made))
+    return chosen.select(F.explode(random).alias("value"), F.lit(True).alias("random")).union(chosen.select(F.explode(ordinary), F.lit(False)))
 
 
 def character_ratios(samples: DataFrame) -> np.ndarray:
