@@ -134,7 +134,7 @@ def _encoded(docs: DataFrame, tokenizer: str | None, window: int) -> DataFrame:
         tool = encoder(content.value)
         for batch in batches:
             rows = []
-            for doc_id, encoded in zip(batch.column(0).to_pylist(), tool.encode_all(t.as_py() for t in batch.column(1))):
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), (tool.encode(t.as_py()) for t in batch.column(1))):
                 ids = np.append(np.frombuffer(encoded, dtype=tool.dtype), tool.dtype.type(0))
                 whole = len(ids) // window * window
                 rows += [(doc_id, at, window, _crc(ids[at:at + window]), len(ids), None, None, None) for at in range(0, whole, window)]

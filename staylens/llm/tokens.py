@@ -1,9 +1,9 @@
 """Byte-level BPE encoding of whole texts inside tasks.
 
 Ids are those of the ``tokenizers`` library with its defaults: the string of a special token in a text is
-that token.  The library's byte-level split never joins what lies on both sides of a space that follows a
-non-space, so a text can be encoded in such pieces, and each distinct piece only once per worker: running
-text repeats most of its words.  Pieces not seen before are encoded together, since a call costs more than a piece.
+that token.  Its byte-level split never joins what lies on
+both sides of a space that follows a non-space, so a text can be encoded in such pieces, and
+each distinct piece only once per worker: running text repeats most of its words.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,9 +18,11 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Distinct pieces remembered by a worker (about 200 bytes each).
 CACHED_PIECES = 400_000
-#: Characters of texts that are encoded together.
-TOGETHER = 1 << 20
 
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
+#: Characters whose classes are the same for Python's patterns and the library's.
+_PLAIN = re.compile("[\t\n\r\x20-\x7eÀ-ɏ‐-‧]*")
+_SPACE_AFTER_SPACE = re.compile(r"\s ")
 _SPLIT = re.compile(r"(?<=\S) ")
 
 
@@ -43,6 +44,26 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class _Pieces(dict):
+    """Ids of pieces that follow a space, as little-endian bytes; encodes what it lacks.  When it is
+    full, pieces that come again are taken over from those before, and the others are forgotten."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+        self.before: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHED_PIECES // 2:
+            self.before = dict(self)
+            self.clear()
+        ids = self.before.get(piece)
+        if ids is None:
+            ids = self.encode(" " + piece)
+        self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts to ids of the narrowest unsigned type that holds the vocabulary."""
 
@@ -51,55 +72,37 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         spec = json.loads(content)
         split = spec.get("pre_tokenizer") or {}
-        self.by_pieces = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not spec.get("normalizer") and spec["model"]["type"] == "BPE")
+        self.by_parts = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not spec.get("normalizer") and spec["model"]["type"] == "BPE")
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        if self.by_pieces:
-            entries = self.tokenizer.get_vocab()
-            self.lengths = np.zeros(max(entries.values()) + 1, np.int64)  # one symbol for each byte
-            self.lengths[list(entries.values())] = list(map(len, entries))
-        self.pieces: dict[str, bytes] = {}  # ids of pieces that follow a space
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of pieces; one after another they are a text that splits into them again,
-        but for those that end in white space."""
-        joined = [p for p in pieces if p and not p[-1].isspace()]
-        others = [p for p in pieces if not p or p[-1].isspace()]
-        self.pieces.update(zip(others, self._whole([" " + p for p in others])))
-        if joined:
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join([" " + p for p in joined])], add_special_tokens=False)[0].ids, self.dtype)
-            ends = np.cumsum([len(p.encode("utf-8")) + 1 for p in joined])
-            cuts = ((np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1) * self.dtype.itemsize).tolist()
-            data = ids.tobytes()
-            self.pieces.update(zip(joined, [data[i:j] for i, j in zip([0, *cuts], cuts)]))
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        plain = [self.by_pieces and not any(s in t for s in self.special) for t in texts]
-        split = [_SPLIT.split(t) if p else [t] for t, p in zip(texts, plain)]
-        needed = {piece for pieces in split for piece in pieces[1:]}
-        if len(self.pieces) + len(needed) > CACHED_PIECES:
-            self.pieces.clear()
-        self._learn(list(needed - self.pieces.keys()))
-        for first, pieces in zip(self._whole([pieces[0] for pieces in split]), split):
-            yield b"".join([first, *map(self.pieces.__getitem__, pieces[1:])])
-
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of each whole text as little-endian bytes; none for a null or empty text."""
-        waiting: list[str] = []
-        size = 0
-        for text in texts:
-            waiting.append(text or "")
-            size += len(waiting[-1])
-            if size >= TOGETHER:
-                yield from self._encode(waiting)
-                waiting, size = [], 0
-        yield from self._encode(waiting)
+        self.model, self.symbols = self.tokenizer.model, byte_symbols()
+        self.parts: dict[str, bytes] = {}
+        self.pieces = _Pieces(self._encode_piece)
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return np.array(ids, dtype=self.dtype).tobytes()
+
+    def _encode_part(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            if len(self.parts) >= CACHED_PIECES:
+                self.parts.clear()
+            symbols = part.encode("utf-8").decode("latin-1").translate(self.symbols)
+            ids = self.parts[part] = self._bytes([t.id for t in self.model.tokenize(symbols)])
+        return ids
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if not _PLAIN.fullmatch(piece):
+            return self._bytes(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        return b"".join(map(self._encode_part, _PARTS.findall(piece)))
 
     def encode(self, text: str | None) -> bytes:
-        """Ids of one text."""
-        return next(self.encode_all([text]))
+        """Ids of a whole text as little-endian bytes; none for a null or empty text."""
+        if not text:
+            return b""
+        if not self.by_parts or any(s in text for s in self.special):
+            return self._bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        first, *rest = _SPLIT.split(text) if _SPACE_AFTER_SPACE.search(text) or text[0] == " " else text.split(" ")
+        return self._encode_piece(first) + b"".join(map(self.pieces.__getitem__, rest))
 
 
 _ENCODERS: dict[int, Encoder] = {}
