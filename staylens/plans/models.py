@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.columns import utc_date
-from staylens.operators.otb import NIGHT_KEY
 from staylens.params import ReportParams
 
 LEAD_POINTS = [0, 1, 2, 3, 5, 7, 10, 14, 21, 30, 45, 60, 90, 120, 150, 180, 240, 300, 365]
@@ -129,8 +128,9 @@ NUMERIC = ["lead_days", "los", "adults", "children"]
 
 
 def reservations(nights: DataFrame) -> DataFrame:
-    """One row per reservation from its distinct nights (all statuses)."""
-    per = nights.dropDuplicates(NIGHT_KEY).groupBy("reservation_id").agg(
+    """One row per reservation from its nights (all statuses); repeated copies of a night change none of
+    its figures, so they need not be removed first."""
+    per = nights.groupBy("reservation_id").agg(
         F.first("market", ignorenulls=True).alias("market"),
         F.first("agent", ignorenulls=True).alias("agent"),
         F.first("room_type", ignorenulls=True).alias("room_type"),
