@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.dims import checked_broadcast
-from staylens.operators.otb import NIGHT_KEY
+from staylens.operators.otb import clustered_nights
 from staylens.sinks.publish import TableStore
 from staylens.sources.rates import check_unique, distinct_rates
 from staylens.sources.tables import ROOM_NIGHT_COLUMNS, read_declared, read_table
@@ -36,12 +36,9 @@ def quarantine(nights: DataFrame, room_types: DataFrame) -> DataFrame:
 def ingest_room_nights(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     """Validate, remove repeated copies, store the fact by stay year and its quarantine."""
     raw = read_declared(spark, data_dir, "room_nights")
-    nights = raw.dropDuplicates(NIGHT_KEY).withColumn("stay_year", F.year("stay_date"))
     # one folder per stay year, rows ordered by stay date inside: reports prune folders and
-    # skip row groups with their stay-date bounds.  Range partitioning on (stay date,
-    # reservation) balances tasks by sampled row counts and splits even one hot date.
-    clustered = nights.repartitionByRange("stay_date", "reservation_id").sortWithinPartitions("stay_date")
-    store.publish("room_nights", clustered, partition_by=["stay_year"])
+    # skip row groups with their stay-date bounds
+    store.publish("room_nights", clustered_nights(raw), partition_by=["stay_year"])
     stored = store.read("room_nights")
     store.publish("room_nights_quarantine", quarantine(stored.select(*ROOM_NIGHT_COLUMNS), read_table(spark, data_dir, "room_types")))
     return stored.select(*ROOM_NIGHT_COLUMNS)
