@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens import jobs
-from staylens.operators.otb import OTB_COLUMNS, otb_fact, rows_without_rate
+from staylens.operators.otb import OTB_COLUMNS, clustered_nights, otb_fact, rows_without_rate
 from staylens.params import as_params
 from staylens.plans import alos, books
 from staylens.sinks.publish import Draft, TableStore, default_store
@@ -67,13 +67,12 @@ def build_fact_once(
     t = HotelTables(spark, data_dir)
     check_unique(distinct_rates(t.exchange_rates))
     source = t.room_nights if nights is None else nights.select(*ROOM_NIGHT_COLUMNS)
-    fact = otb_fact(source, t.exchange_rates, p, keep_sale_time=True, already_distinct=nights is not None)
     # files per stay year, rows ordered by stay date inside them: the reports' pushed
-    # stay-date and sale-time bounds then skip whole row groups.  Range partitioning on
-    # (stay date, reservation) balances tasks by sampled row counts and splits even one hot date.
-    clustered = fact.repartitionByRange("stay_date", "reservation_id").sortWithinPartitions("stay_date", "sale_time")
+    # stay-date bounds then skip whole row groups
+    clustered = clustered_nights(source.filter("status = 1"))
+    fact = otb_fact(clustered, t.exchange_rates, p, keep_sale_time=True, already_distinct=True)
     # read back as written here, whatever another refresh publishes meanwhile
-    draft = store.draft("otb_fact", clustered, partition_by=["stay_year"])
+    draft = store.draft("otb_fact", fact, partition_by=["stay_year"])
     store.publish_draft(draft)
     stored = store.read_draft(draft)
     # refresh log: active nights, and those without a usable rate (they carry no revenue)
