@@ -3,8 +3,14 @@
 import contextlib
 import io
 import os
+import re
+from datetime import date
+
+from frames import night, nights_df, rates_df, ts
 
 from staylens import jobs
+from staylens.operators.otb import clustered_nights, otb_fact
+from staylens.params import as_params
 
 
 def plan(df) -> str:
@@ -75,3 +81,11 @@ def test_no_pairwise_joins_and_few_fact_scans(spark, data_root):
         assert "BroadcastNestedLoopJoin" not in head and "CartesianProduct" not in head, name
         scans = [b for b in text.split("\n\n") if "Scan parquet" in b and "room_nights.parquet" in b]
         assert len(scans) <= 2, (name, len(scans))
+
+
+def test_fact_is_written_by_year_without_a_second_sort(spark):
+    nights = nights_df(spark, [night(1, date(2026, 7, 1), ts(2026, 5, 1))])
+    rates = rates_df(spark, [(date(2026, 7, 1), 1013, 4.0)])
+    fact = otb_fact(clustered_nights(nights), rates, as_params(None), already_distinct=True)
+    text = plan(fact.sortWithinPartitions("stay_year"))  # the order that folders by year ask for
+    assert len(re.findall(r"^\(\d+\) Sort\b", text, re.M)) == 1
