@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.merge import BASE_OP, DELETE_OP, latest_versions
-from staylens.operators.otb import NIGHT_KEY, distinct_nights, enrich
+from staylens.operators.otb import NIGHT_KEY, clustered_nights, enrich
 from staylens.params import ReportParams, as_params
 from staylens.plans import books
 from staylens.refresh import REPORT_PARTS, REPORTS, draft_report
@@ -44,12 +44,6 @@ def _rate_state(rates: DataFrame) -> str:
     return str(rates.agg(F.sum(F.xxhash64("rate_date", "rate").cast("decimal(38,0)"))).first()[0])
 
 
-def _clustered(nights: DataFrame) -> DataFrame:
-    """Nights with their stay year, in files that cover few stay dates each."""
-    rows = nights.select(*ROOM_NIGHT_COLUMNS, F.year("stay_date").alias("stay_year"))
-    return rows.repartitionByRange("stay_date", "reservation_id").sortWithinPartitions("stay_date", "reservation_id")
-
-
 def _draft_reports(spark, data_dir, p: ReportParams, sums: DataFrame, store: TableStore, parts: list[str]) -> dict[str, list[Draft]]:
     """Reports made of the given parts, with the document that belongs to one."""
     jobs = [(name, job) for name, job, _ in REPORTS if REPORT_PARTS[name] in parts]
@@ -68,7 +62,7 @@ def publish_books(spark: SparkSession, data_dir: str, store: TableStore, as_of=N
     if release and "nights" in release.tables:
         nights = release.read("nights")
     else:
-        drafts.append(store.draft("nights", _clustered(distinct_nights(t.room_nights, active_only=False)), partition_by=["stay_year"]))
+        drafts.append(store.draft("nights", clustered_nights(t.room_nights.select(*ROOM_NIGHT_COLUMNS)), partition_by=["stay_year"]))
         drafts.append(store.draft("removed_nights", t.room_nights.select(*NIGHT_KEY, "updated_at").limit(0)))
         nights = store.read_draft(drafts[0])
     drafts.append(store.draft("book_sums", _sums(nights, rates, p)))
@@ -101,7 +95,7 @@ def _draft_nights(store: TableStore, release: Release, old: DataFrame, latest: D
     new = latest.where(stays & F.year("stay_date").isin(years)).select(*ROOM_NIGHT_COLUMNS)
     removed = release.read("removed_nights").join(latest.select(*NIGHT_KEY), NIGHT_KEY, "left_anti")
     removed = removed.unionByName(latest.where(~stays).select(*NIGHT_KEY, "updated_at"))
-    drafts = [store.draft("nights", _clustered(others.unionByName(new)), partition_by=["stay_year"]), store.draft("removed_nights", removed)]
+    drafts = [store.draft("nights", clustered_nights(others.unionByName(new), already_distinct=True), partition_by=["stay_year"]), store.draft("removed_nights", removed)]
     return drafts, [y for y in release.tables["nights"]["paths"] if int(y) not in years]
 
 

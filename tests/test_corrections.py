@@ -1,10 +1,14 @@
 """Reports corrected from the change feed against reports recomputed from the merged nights."""
 
 import os
+import re
+from datetime import date
 
 import pytest
+from frames import night, nights_df, rates_df, ts
 from pyspark.sql import functions as F
 from sqlcheck import assert_same_rows, rows_of_spark
+from test_plans import plan
 
 from staylens import corrections, refresh
 from staylens.operators.merge import merge_changes
@@ -92,3 +96,20 @@ def test_changed_rates_renew_all_sums(spark, small_dir, tmp_path, monkeypatch):
     before = store.release().tables["book_sums"]["version"]
     corrections.take_in(spark, small_dir, store, read_table(spark, small_dir, "room_night_changes").limit(0))
     assert store.release().notes["rates"].endswith("changed") and store.release().tables["book_sums"]["version"] > before
+
+
+def test_first_publication_shuffles_and_sorts_the_nights_once(spark, tmp_path):
+    nights_df(spark, [night(1, date(2026, 7, 1), ts(2026, 5, 1))] * 2).write.parquet(str(tmp_path / "room_nights.parquet"))
+    rates_df(spark, [(date(2026, 7, 1), 1013, 4.0)]).write.parquet(str(tmp_path / "exchange_rates.parquet"))
+
+    class Written(Exception):
+        pass
+
+    class Recorder(TableStore):
+        def draft(self, table, df, partition_by=None):
+            raise Written(plan(df.sortWithinPartitions(*partition_by)))  # the order that folders by year ask for
+
+    with pytest.raises(Written) as written:
+        corrections.publish_books(spark, str(tmp_path), Recorder(spark, str(tmp_path / "tables")), AS_OF)
+    steps = re.findall(r"^\(\d+\) (Exchange|Sort)\b", str(written.value), re.M)
+    assert sorted(steps) == ["Exchange", "Sort"]
